@@ -288,40 +288,44 @@ def read_by_header(records: DataFrame) -> DataFrame:
 class Landing:
     """The validation plans over one landing zone, shared by the reports."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, files: DataFrame, lines: DataFrame):
         self.spark = spark
-        self.files = landing_files(spark, data_dir)
-        self.lines = landing_lines(spark, data_dir)
-        self.listing = list_csv_files(self.files, self.lines)
-        self.checks = header_check(self.listing, self.lines)
-        self.profile = line_profile(self.listing, self.lines)
+        self.files = files
+        self.lines = lines
+        self.listing = list_csv_files(files, lines)
+        self.checks = header_check(self.listing, lines)
+        self.profile = line_profile(self.listing, lines)
         self.report = file_report(self.listing, self.checks, self.profile)
 
+    @classmethod
+    def from_dir(cls, spark: SparkSession, data_dir: str) -> "Landing":
+        return cls(spark, landing_files(spark, data_dir), landing_lines(spark, data_dir))
+
 
 def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Landing(spark, data_dir).listing
+    return Landing.from_dir(spark, data_dir).listing
 
 
 def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Landing(spark, data_dir).checks
+    return Landing.from_dir(spark, data_dir).checks
 
 
 def landing_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Landing(spark, data_dir).profile
+    return Landing.from_dir(spark, data_dir).profile
 
 
 def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Landing(spark, data_dir).report
+    return Landing.from_dir(spark, data_dir).report
 
 
 def landing_dataset_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset_status(Landing(spark, data_dir).report, spark)
+    return dataset_status(Landing.from_dir(spark, data_dir).report, spark)
 
 
 def landing_failure_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return failure_digest(Landing(spark, data_dir).report)
+    return failure_digest(Landing.from_dir(spark, data_dir).report)
 
 
 def landing_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    land = Landing(spark, data_dir)
+    land = Landing.from_dir(spark, data_dir)
     return read_by_header(data_records(valid_lines(land.report, land.lines)))
