@@ -24,7 +24,6 @@ from medlake.plans.silver import (
     clean_beneficiaries,
     clean_prescriptions,
     normalize_diagnoses,
-    read_claim_frames,
     unify_claims,
 )
 from medlake.sources import bronze
@@ -253,13 +252,19 @@ def reference_check(facts: dict[str, tuple[DataFrame, str, DataFrame, str]]) ->
 
 
 class Star:
-    """The Gold plans over one Bronze folder, built lazily and shared by reports."""
+    """The Gold plans over one set of Bronze tables, built lazily and shared."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    KINDS = ("beneficiary", "inpatient", "outpatient", "carrier", "prescription")
+
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
         self.spark = spark
-        self.data_dir = data_dir
+        self.tables = tables
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_dir(cls, spark: SparkSession, data_dir: str) -> "Star":
+        return cls(spark, {k: bronze(spark, data_dir, k) for k in cls.KINDS})
+
     def _get(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()
@@ -267,7 +272,7 @@ class Star:
 
     @property
     def frames(self):
-        return self._get("frames", lambda: read_claim_frames(self.spark, self.data_dir))
+        return {k: self.tables.get(k) for k in ("inpatient", "outpatient", "carrier")}
 
     @property
     def claims(self) -> DataFrame:
@@ -278,13 +283,13 @@ class Star:
     def prescriptions(self) -> DataFrame:
         return self._get(
             "prescriptions",
-            lambda: clean_prescriptions(bronze(self.spark, self.data_dir, "prescription")),
+            lambda: clean_prescriptions(self.tables["prescription"]),
         )
 
     @property
     def patients(self) -> DataFrame:
         return self._get(
-            "patients", lambda: dim_patient(bronze(self.spark, self.data_dir, "beneficiary"))
+            "patients", lambda: dim_patient(self.tables["beneficiary"])
         )
 
     @property
@@ -322,36 +327,36 @@ class Star:
 
 
 def gold_dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Star(spark, data_dir).patients
+    return Star.from_dir(spark, data_dir).patients
 
 
 def gold_dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Star(spark, data_dir).providers
+    return Star.from_dir(spark, data_dir).providers
 
 
 def gold_dim_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Star(spark, data_dir).diagnoses
+    return Star.from_dir(spark, data_dir).diagnoses
 
 
 def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Star(spark, data_dir).dates
+    return Star.from_dir(spark, data_dir).dates
 
 
 def gold_fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Star(spark, data_dir).fact_claims
+    return Star.from_dir(spark, data_dir).fact_claims
 
 
 def gold_fact_claims_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Star(spark, data_dir)
+    s = Star.from_dir(spark, data_dir)
     return fact_claims_as_of(s.claims, s.patients, s.providers)
 
 
 def gold_fact_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Star(spark, data_dir).fact_prescriptions
+    return Star.from_dir(spark, data_dir).fact_prescriptions
 
 
 def gold_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Star(spark, data_dir).summary
+    return Star.from_dir(spark, data_dir).summary
 
 
 def star_relationships(s: Star) -> dict:
@@ -365,4 +370,4 @@ def star_relationships(s: Star) -> dict:
 
 
 def gold_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reference_check(star_relationships(Star(spark, data_dir)))
+    return reference_check(star_relationships(Star.from_dir(spark, data_dir)))

@@ -72,7 +72,7 @@ def beneficiary_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient version valid on the snapshot date, per beneficiary."""
     d = F.lit(SNAPSHOT_DATE)
-    dim = Star(spark, data_dir).patients
+    dim = Star.from_dir(spark, data_dir).patients
     valid = dim.filter((F.col("effective_start_date") <= d) & (d < F.col("effective_end_date")))
     return valid.select(
         "desynpuf_id", "gender", "race", "age", "sp_state_code", "bene_county_cd",

@@ -94,7 +94,7 @@ def claim_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_cost_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim volume and payment per state of the patient's current version;
     claims of unknown patients are left out."""
-    s = Star(spark, data_dir)
+    s = Star.from_dir(spark, data_dir)
     per_patient = s.claims.groupBy("desynpuf_id").agg(
         F.count("*").alias("_rows"), F.sum("payment_amount").alias("_paid")
     )
@@ -260,14 +260,14 @@ def patient_yearly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_cost_patients_top100(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred current patients with the highest total healthcare cost."""
-    summary = Star(spark, data_dir).summary.select(
+    summary = Star.from_dir(spark, data_dir).summary.select(
         "desynpuf_id", "claim_cost", "rx_cost", "total_healthcare_cost"
     )
     return top_k(summary, 100, [F.desc("total_healthcare_cost"), F.asc("desynpuf_id")])
 
 
 def _current_with_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Star(spark, data_dir)
+    s = Star.from_dir(spark, data_dir)
     cur = current_patients(s.patients).drop("desynpuf_id")
     return cur.join(s.summary, "patient_key")
 
