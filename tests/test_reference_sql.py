@@ -1,0 +1,40 @@
+"""Every query that has reference SQL returns the same rows as DuckDB over
+the same tables, on the regular data and on the odd data (NULLs, repeated
+rows, repeated keys)."""
+
+from __future__ import annotations
+
+import pytest
+
+from medlake.plans import clinical, gold, history, landing, quality, reports, silver
+from medlake.plans.reference import available, reference_sql
+from tests.compare import compare, duckdb_connection
+
+MODULES = [reports, clinical, gold, history, quality, silver, landing]
+
+
+def query_function(name: str):
+    for m in MODULES:
+        fn = getattr(m, name, None)
+        if callable(fn):
+            return fn
+    raise LookupError(name)
+
+
+NAMES = available()
+
+
+def test_every_reference_has_a_query():
+    for name in NAMES:
+        assert query_function(name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_reference(spark, folder, name):
+    from tests.conftest import DATA_DIR
+
+    data_dir = f"{DATA_DIR}/{folder}"
+    con = duckdb_connection(data_dir)
+    problems = compare(query_function(name)(spark, data_dir), con, reference_sql(name))
+    assert not problems, problems
