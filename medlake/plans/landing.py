@@ -64,7 +64,7 @@ def list_csv_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def headers(listing: DataFrame, lines: DataFrame) -> DataFrame:
-    """Line 1 of each listed file as its header names (empty for a file without lines)."""
+    """Listed files with their header names (line 1; empty for a file without lines)."""
     first = lines.filter(F.col("line_no") == 1).select(
         "file_path", header_names(text("line")).alias("_names")
     )
@@ -73,9 +73,7 @@ def headers(listing: DataFrame, lines: DataFrame) -> DataFrame:
     ).drop("_names")
 
 
-def header_check(listing: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per listed file: header column count, first ten names, missing required names."""
-    h = headers(listing, lines)
+def _checks_of(h: DataFrame) -> DataFrame:
     required = _by_type(REQUIRED_COLUMNS, F.array().cast("array<string>"))
     return h.select(
         "file_path",
@@ -86,13 +84,20 @@ def header_check(listing: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def header_check(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per listed file: header column count, first ten names, missing required names."""
+    return _checks_of(headers(listing, lines))
+
+
 # ------------------------------------------------------------------- profile
 
 
-def line_profile(listing: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per listed file: data rows, undecodable rows, blank values per header column."""
-    h = headers(listing, lines).select("file_path", "size_bytes", "names")
-    data = lines.filter(F.col("line_no") > 1).join(h.select("file_path", "size_bytes"), "file_path")
+def _profile_of(h: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per file of `h` (file_path, size_bytes, names): data rows, undecodable
+    rows, blank-id rows and blank values per header name; keeps h's columns."""
+    data = lines.filter(F.col("line_no") > 1).join(
+        h.select("file_path", "size_bytes", F.size("names").alias("_n")), "file_path"
+    )
     data = data.withColumn("_ok", is_utf8("line"))
     counts = data.groupBy("file_path").agg(
         F.count("*").alias("row_count"), F.count_if(~F.col("_ok")).alias("malformed_rows")
@@ -108,11 +113,11 @@ def line_profile(listing: DataFrame, lines: DataFrame) -> DataFrame:
     large_part = large_part.withColumn(
         "_ord", F.row_number().over(Window.partitionBy("file_path").orderBy("line_no"))
     ).filter(F.col("_ord") <= PROFILE_ROWS)
-    profiled = small_part.select("file_path", "line").unionByName(large_part.select("file_path", "line"))
+    cols = ["file_path", "line", "_n"]
+    profiled = small_part.select(*cols).unionByName(large_part.select(*cols))
     # Positions of blank fields within the header's width, one row per blank cell.
-    withn = profiled.join(h.select("file_path", F.size("names").alias("_n")), "file_path")
     fields = split_plain(text("line"))
-    blanks = withn.select(
+    blanks = profiled.select(
         "file_path",
         F.explode(
             F.filter(
@@ -123,38 +128,48 @@ def line_profile(listing: DataFrame, lines: DataFrame) -> DataFrame:
         ).alias("_pos"),
     )
     per_pos = blanks.groupBy("file_path", "_pos").agg(F.count("*").alias("_cnt"))
-    named = per_pos.join(
-        h.select("file_path", F.posexplode("names").alias("_pos", "_name")), ["file_path", "_pos"]
+    out = h.join(counts, "file_path", "left").join(
+        per_pos.groupBy("file_path").agg(F.collect_list(F.struct("_pos", "_cnt")).alias("_blanks")),
+        "file_path", "left",
     )
-    per_name = named.groupBy("file_path", "_name").agg(
-        F.sum("_cnt").alias("_cnt"), F.min("_pos").alias("_first")
+    # Name each blank position; repeated header names add up under one key,
+    # ordered by the name's first position.
+    named = F.transform(
+        F.coalesce("_blanks", F.array().cast("array<struct<_pos:int,_cnt:bigint>>")),
+        lambda b: F.struct(F.get(F.col("names"), b["_pos"]).alias("k"), b["_pos"].alias("p"), b["_cnt"].alias("c")),
     )
-    maps = per_name.groupBy("file_path").agg(
-        F.map_from_entries(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("_first", "_name", "_cnt"))),
-                lambda e: F.struct(e["_name"], e["_cnt"].cast("long")),
-            )
-        ).alias("null_counts"),
-        F.coalesce(F.sum(F.when(F.col("_name") == ID_COLUMN, F.col("_cnt"))), F.lit(0))
-        .cast("long").alias("blank_id_rows"),
+    keys = F.array_distinct(F.transform(F.array_sort(named, lambda x, y: x["p"] - y["p"]), lambda e: e["k"]))
+    null_counts = F.map_from_arrays(
+        keys,
+        F.transform(keys, lambda k: F.aggregate(
+            F.filter(named, lambda e: e["k"] == k), F.lit(0).cast("long"), lambda acc, e: acc + e["c"]
+        )),
     )
-    out = h.select("file_path").join(counts, "file_path", "left").join(maps, "file_path", "left")
     return out.select(
-        "file_path",
+        *h.columns,
         F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
         F.coalesce("malformed_rows", F.lit(0)).cast("long").alias("malformed_rows"),
-        F.coalesce("blank_id_rows", F.lit(0)).cast("long").alias("blank_id_rows"),
-        F.coalesce("null_counts", F.create_map().cast("map<string,bigint>")).alias("null_counts"),
+        F.coalesce(null_counts[ID_COLUMN], F.lit(0)).cast("long").alias("blank_id_rows"),
+        null_counts.alias("null_counts"),
     )
 
 
+def line_profile(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per listed file: data rows, undecodable rows, blank values per header column."""
+    return _profile_of(headers(listing, lines), lines).select(*PROFILE_COLUMNS)
+
+
+PROFILE_COLUMNS = ["file_path", "row_count", "malformed_rows", "blank_id_rows", "null_counts"]
+
+
 # -------------------------------------------------------------------- report
 
 
-def file_report(listing: DataFrame, checks: DataFrame, profile: DataFrame) -> DataFrame:
-    """One verdict per listed file: error kinds, warning kinds, size and rows."""
-    j = listing.join(checks.drop("data_type"), "file_path").join(profile, "file_path")
+def file_report(per_file: DataFrame) -> DataFrame:
+    """One verdict per listed file: error kinds, warning kinds, size and rows.
+
+    `per_file` carries the listing, header check and line profile columns."""
+    j = per_file
     min_rows = _by_type(MIN_ROWS, F.lit(1))
 
     def kind(cond: Column, name: str) -> Column:
@@ -293,9 +308,18 @@ class Landing:
         self.files = files
         self.lines = lines
         self.listing = list_csv_files(files, lines)
-        self.checks = header_check(self.listing, lines)
-        self.profile = line_profile(self.listing, lines)
-        self.report = file_report(self.listing, self.checks, self.profile)
+        h = headers(self.listing, lines)
+        checks = _checks_of(h)
+        self.checks = checks
+        per_file = _profile_of(h.join(checks.select("file_path", "missing_columns"), "file_path"), lines)
+        self.profile = per_file.select(*PROFILE_COLUMNS)
+        self.report = file_report(per_file)
+
+    def materialize(self) -> "Landing":
+        """Computes the per-file report once and keeps it (reliable checkpoint),
+        for jobs that consult it several times, such as one load per data type."""
+        self.report = self.report.checkpoint()
+        return self
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Landing":

@@ -76,12 +76,13 @@ def refresh(
 
     # 1. validation report and per-type status
     if not _done(spark, root, "validate"):
-        _write_read(spark, land.report, f"{root}/validation/report")
-        _write_read(spark, dataset_status(land.report, spark), f"{root}/validation/status")
+        report = _write_read(spark, land.report, f"{root}/validation/report")
+        _write_read(spark, dataset_status(report, spark), f"{root}/validation/status")
         _mark(spark, root, "validate")
     if stop_after == "validate":
         raise RefreshStopped("validate")
     status = spark.read.parquet(f"{root}/validation/status")
+    land.report = spark.read.schema(land.report.schema).parquet(f"{root}/validation/report")
 
     # 2. Bronze: the new load of each data type beside the existing history
     if not _done(spark, root, "bronze"):
