@@ -10,17 +10,19 @@ over many join keys instead of landing in one task, and no pairs are emitted.
 
 `chain_episodes` groups an entity's intervals into episodes: an interval joins
 the running episode when it starts at most `gap_days` after the latest end so
-far. It is a gaps-and-islands scan with a running max over a window keyed by
-the entity.
+far. It is a gaps-and-islands scan built from two running maxima that are
+computed over range-partitioned slices, so one entity never fills one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medlake.operators.sequences import prior_max
+
 
 def _day(c: str):
     """Days since the epoch."""
@@ -64,15 +66,19 @@ def chain_episodes(
     end: str,
     order_by: Sequence[str],
     gap_days: int = 1,
-    episode_col: str = "episode_no",
+    episode_col: str = "episode_id",
 ) -> DataFrame:
-    """Adds `episode_col`, a 1-based episode number per entity."""
-    w = Window.partitionBy(entity).orderBy(*order_by)
-    prev_max = F.max(F.col(end)).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(
-        prev_max.isNull() | (F.datediff(F.col(start), prev_max) > gap_days), 1
-    ).otherwise(0)
-    marked = df.withColumn("_opens", opens)
-    return marked.withColumn(
-        episode_col, F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ).drop("_opens")
+    """Adds `episode_col`, identifying each row's episode within its entity.
+
+    A row opens an episode when it starts more than `gap_days` after the
+    latest end among the entity's earlier rows (the latest end so far always
+    lies in the running episode). The episode id is the order tuple of its
+    opening row, carried forward as a running maximum. Both running maxima use
+    `prior_max`, which splits a hot entity over many tasks.
+    """
+    with_prev = prior_max(df, [entity], order_by, end, "_prev_end")
+    opens = F.col("_prev_end").isNull() | (F.datediff(F.col(start), F.col("_prev_end")) > gap_days)
+    marked = with_prev.withColumn(
+        "_open_at", F.when(opens, F.struct(*[F.col(c) for c in order_by]))
+    ).drop("_prev_end")
+    return prior_max(marked, [entity], order_by, "_open_at", episode_col, inclusive=True).drop("_open_at")

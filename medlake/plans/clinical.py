@@ -7,11 +7,12 @@ drug event, so resends and corrections count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.operators.dedupe import latest_version
 from medlake.operators.intervals import chain_episodes, followed_within
+from medlake.operators.sequences import next_values
 from medlake.operators.ranking import top_k
 from medlake.plans.silver import clean_prescriptions, normalize_diagnoses
 from medlake.functions import parse_ymd, read_number
@@ -85,12 +86,12 @@ def inpatient_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
         stays, "desynpuf_id", "from_dt", "thru_dt", ["from_dt", "thru_dt", "clm_id"],
         gap_days=EPISODE_GAP_DAYS,
     )
-    return chained.groupBy("desynpuf_id", "episode_no").agg(
+    return chained.groupBy("desynpuf_id", "episode_id").agg(
         F.min("from_dt").alias("episode_start"),
         F.max("thru_dt").alias("episode_end"),
         F.count("*").alias("stays"),
         F.coalesce(F.sum("payment"), F.lit(0.0)).alias("total_payment"),
-    ).drop("episode_no")
+    ).drop("episode_id")
 
 
 # --------------------------------------------------------------------- drugs
@@ -108,14 +109,14 @@ def prescription_refill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient and drug: fills, refills later than 30 days after the supply
     ran out, and the largest gap.
 
-    The window is keyed by (patient, product), so a patient with many drugs is
-    spread over many window partitions.
+    The next fill of each (patient, product) comes from `next_values`, which
+    range-partitions the fills, so one patient's many fills of one drug are
+    spread over several tasks.
     """
     fills = drug_fills(bronze(spark, data_dir, "prescription"))
-    w = Window.partitionBy("desynpuf_id", "prod_srvc_id").orderBy("srvc_dt", "pde_id")
-    gaps = fills.withColumn(
-        "_gap",
-        F.datediff(F.lead("srvc_dt").over(w), F.col("srvc_dt")) - F.col("days_supply"),
+    nxt = next_values(fills, ["desynpuf_id", "prod_srvc_id"], ["srvc_dt", "pde_id"], ["srvc_dt"])
+    gaps = nxt.withColumn(
+        "_gap", F.datediff(F.col("next_srvc_dt"), F.col("srvc_dt")) - F.col("days_supply")
     )
     out = gaps.groupBy("desynpuf_id", "prod_srvc_id").agg(
         F.count("*").alias("fills"),

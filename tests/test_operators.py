@@ -14,6 +14,7 @@ from medlake.operators.graph import bipartite_components
 from medlake.operators.history import merge_scd2, scd2
 from medlake.operators.intervals import chain_episodes, followed_within
 from medlake.operators.quantiles import nearest_rank_percentiles
+from medlake.operators.sequences import next_values, prior_max
 
 
 def test_nearest_rank_percentiles(spark):
@@ -84,18 +85,18 @@ def test_chain_episodes(spark):
     rng = random.Random(9)
     stays = []
     for i in range(300):
-        pid = f"p{rng.randint(0, 8)}"
+        pid = "hot" if i % 2 else f"p{rng.randint(0, 8)}"
         start = dt.date(2009, 1, 1) + dt.timedelta(days=rng.randint(0, 200))
         stays.append((f"c{i:03d}", pid, start, start + dt.timedelta(days=rng.randint(0, 6))))
     df = spark.createDataFrame(stays, "clm_id string, desynpuf_id string, from_dt date, thru_dt date")
     out = chain_episodes(df, "desynpuf_id", "from_dt", "thru_dt", ["from_dt", "thru_dt", "clm_id"], gap_days=1)
-    got = {(r.desynpuf_id, r.clm_id): r.episode_no for r in out.collect()}
+    got = {(r.desynpuf_id, r.clm_id): tuple(r.episode_id) for r in out.collect()}
     for pid in {s[1] for s in stays}:
         mine = sorted((s for s in stays if s[1] == pid), key=lambda s: (s[2], s[3], s[0]))
-        ep, latest = 0, None
+        ep, latest = None, None
         for c, _, f, t in mine:
             if latest is None or (f - latest).days > 1:
-                ep += 1
+                ep = (f, t, c)
                 latest = t
             else:
                 latest = max(latest, t)
@@ -133,3 +134,23 @@ def test_merge_equals_rebuild(spark):
     merged = merge_scd2(history, df.filter(F.col("ts") >= cutoff), ["id"], order, "d")
     full = scd2(df, ["id"], order, "d")
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_sequences_match_plain_windows_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    rng = random.Random(4)
+    rows = [("hot" if rng.random() < 0.6 else f"k{rng.randint(0, 30)}", i, rng.choice([None, rng.randint(0, 1000)]))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, o int, v int")
+    w = Window.partitionBy("k").orderBy("o")
+    want = df.withColumns({
+        "next_v": F.lead("v").over(w), "next_o": F.lead("o").over(w),
+        "pm": F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+        "pmi": F.max("v").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+    })
+    got = next_values(df, ["k"], ["o"], ["v", "o"], parts=16)
+    got = prior_max(got, ["k"], ["o"], "v", "pm", parts=16)
+    got = prior_max(got, ["k"], ["o"], "v", "pmi", inclusive=True, parts=16)
+    cols = ["k", "o", "v", "next_v", "next_o", "pm", "pmi"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
