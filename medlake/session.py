@@ -2,12 +2,13 @@
 
 Jobs that must materialise tables (Silver and Gold writes, streaming sinks and
 their checkpoints, lineage cuts in iterative jobs) write below the shared
-folder that the cluster names in `spark.checkpoint.dir`. The library never
-picks a machine-local folder itself.
+folder that the cluster names in `spark.checkpoint.dir`. Only a local-mode
+session without that setting gets a fresh folder under /tmp.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
+    if not root and sc.master.startswith("local"):
+        # A single-machine session with no checkpoint folder: one fresh local
+        # folder for this session (never used when running on a cluster).
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
