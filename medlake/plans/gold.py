@@ -256,10 +256,15 @@ class Star:
 
     KINDS = ("beneficiary", "inpatient", "outpatient", "carrier", "prescription")
 
-    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
+    def __init__(
+        self, spark: SparkSession, tables: dict[str, DataFrame], prebuilt: dict[str, DataFrame] | None = None
+    ):
+        """`tables` are the Bronze tables by dataset name; `prebuilt` supplies
+        already materialised parts by name (claims, prescriptions, patients,
+        providers, dates, fact_claims, fact_rx), e.g. tables read back from storage."""
         self.spark = spark
         self.tables = tables
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(prebuilt or {})
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Star":

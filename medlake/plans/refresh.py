@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.functions import DATA_TYPES
-from medlake.plans.bronze import LOAD_TIME, ingest_type
+from medlake.plans.bronze import LOAD_TIME, business_columns_by_type, ingest_type
 from medlake.plans.catalog import gold_frames
 from medlake.plans.gold import Star, reference_check, star_relationships
 from medlake.plans.landing import Landing, dataset_status
@@ -87,10 +87,11 @@ def refresh(
     # 2. Bronze: the new load of each data type beside the existing history
     if not _done(spark, root, "bronze"):
         passed = {r["data_type"] for r in status.filter("validation_status = 'PASSED'").select("data_type").collect()}
+        columns = business_columns_by_type(land.report, land.lines)
         for t in DATA_TYPES:
             if require_passed and t not in passed:
                 continue
-            ingest_type(land, t, root, load_time)
+            ingest_type(land, t, root, load_time, columns.get(t, []))
         _mark(spark, root, "bronze")
     if stop_after == "bronze":
         raise RefreshStopped("bronze")
@@ -107,7 +108,9 @@ def refresh(
     # 3. Silver
     silver_plans = {
         "beneficiary_clean": lambda: clean_beneficiaries(tables["beneficiary"]),
-        "claims_unified": lambda: unify_claims({k: tables[k] for k in ("inpatient", "outpatient", "carrier")}),
+        "claims_unified": lambda: unify_claims(
+            {k: tables[k] for k in ("inpatient", "outpatient", "carrier")}, extra_columns=("prvdr_num",)
+        ),
         "prescriptions_clean": lambda: clean_prescriptions(tables["prescription"]),
         "diagnosis_normalized": lambda: normalize_diagnoses(tables["inpatient"]),
         "procedure_normalized": lambda: normalize_procedures(tables["inpatient"]),
@@ -119,9 +122,14 @@ def refresh(
     if stop_after == "silver":
         raise RefreshStopped("silver")
 
-    # 4. Gold, from the same Bronze tables; written and read back
-    star = Star(spark, tables)
-    frames = gold_frames(star)
+    # 4. Gold, from the written Silver claims and drug events (the refresh's
+    #    claims_unified carries prvdr_num for the provider dimension)
+    silver = {}
+    for name in ("claims_unified", "prescriptions_clean"):
+        plan = silver_plans[name]()
+        silver[name] = spark.read.schema(plan.schema).parquet(f"{root}/silver/{name}").select(*plan.columns)
+    base = {"claims": silver["claims_unified"], "prescriptions": silver["prescriptions_clean"]}
+    frames = gold_frames(Star(spark, tables, prebuilt=base))
     if not _done(spark, root, "gold"):
         for name, df in frames.items():
             write_table(df, f"{root}/gold/{name}")
@@ -131,13 +139,11 @@ def refresh(
     gold = {name: spark.read.schema(df.schema).parquet(f"{root}/gold/{name}") for name, df in frames.items()}
 
     # 5. integrity check over the written star
-    written = Star(spark, tables)
-    written._cache.update(
-        {
-            "patients": gold["dim_patient"], "providers": gold["dim_provider"], "dates": gold["dim_date"],
-            "fact_claims": gold["fact_claims"], "fact_rx": gold["fact_prescriptions"],
-        }
-    )
+    written = Star(spark, tables, prebuilt={
+        **base,
+        "patients": gold["dim_patient"], "providers": gold["dim_provider"], "dates": gold["dim_date"],
+        "fact_claims": gold["fact_claims"], "fact_rx": gold["fact_prescriptions"],
+    })
     if not _done(spark, root, "check"):
         _write_read(spark, reference_check(star_relationships(written)), f"{root}/check")
         _mark(spark, root, "check")
