@@ -42,6 +42,45 @@ def register_table(
     return f"{database}.{name}"
 
 
+def partition_columns_of(spark: SparkSession, path: str) -> list[str]:
+    """Partition column names of a table folder, from its `name=value` directories."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(root, True)
+    prefix = root.toUri().getPath().rstrip("/") + "/"
+    while it.hasNext():
+        p = it.next().getPath()
+        if p.getName().startswith(("_", ".")):
+            continue
+        rel = p.toUri().getPath()[len(prefix):].split("/")[:-1]
+        return [seg.split("=", 1)[0] for seg in rel if "=" in seg]
+    return []
+
+
+def crawl(spark: SparkSession, path: str, database: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Registers an existing folder as `database.table` and returns its columns.
+
+    Parquet: the schema is merged across files and `name=value` directories
+    become partition columns (recovered). CSV: header names, every column
+    text, so codes keep their leading zeros.
+    """
+    ensure_database(spark, database)
+    qualified = f"`{database}`.`{table}`"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    if fmt == "csv":
+        df = spark.read.option("header", True).csv(path)
+        cols = ", ".join(f"`{c}` string" for c in df.columns)
+        spark.sql(f"CREATE TABLE {qualified} ({cols}) USING csv OPTIONS (header 'true') LOCATION '{path}'")
+    else:
+        df = spark.read.option("mergeSchema", True).parquet(path)
+        register_table(spark, database, table, df, path, partition_columns_of(spark, path))
+    return spark.createDataFrame(
+        [(f.name, f.dataType.simpleString()) for f in spark.table(f"{database}.{table}").schema.fields],
+        "column_name string, data_type string",
+    )
+
+
 def publish(
     spark: SparkSession, database: str, tables: dict[str, DataFrame], root: str,
     partitions: dict[str, list[str]],

@@ -321,6 +321,14 @@ class Landing:
         self.report = self.report.checkpoint()
         return self
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, root: str) -> "Landing":
+        """Validation over a folder of landed objects (`<root>/<data_type>/<name>`)."""
+        from medlake.sources.folder import landing_from_folder
+
+        files, lines = landing_from_folder(spark, root)
+        return cls(spark, files, lines)
+
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Landing":
         return cls(spark, landing_files(spark, data_dir), landing_lines(spark, data_dir))

@@ -40,3 +40,15 @@ def test_refresh_resumes_after_stop(spark, tiny):
     fresh = sorted(map(tuple, refresh.refresh(spark, tiny, work_dir(spark, "test-refresh")).collect()))
     assert resumed == fresh
     assert all(r[-1] for r in resumed)
+
+
+def test_crawl_registers_partitioned_folder(spark, tiny):
+    from medlake.plans import silver
+
+    root = work_dir(spark, "test-crawl")
+    silver.run_silver(spark, tiny, root)
+    cols = {r.column_name: r.data_type for r in catalog.crawl(spark, f"{root}/claims_unified", "crawled", "claims").collect()}
+    assert cols["claim_type"] == "string" and "payment_amount" in cols
+    n = spark.table("crawled.claims").count()
+    assert n == spark.read.parquet(f"{root}/claims_unified").count() > 0
+    assert spark.table("crawled.claims").filter("claim_type = 'carrier'").count() > 0
