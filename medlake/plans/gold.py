@@ -374,5 +374,32 @@ def star_relationships(s: Star) -> dict:
     }
 
 
+def write_star(star: Star, root: str) -> Star:
+    """Writes the dimensions and facts under `root` and returns a Star over the
+    written tables (read back with their schemas)."""
+    from medlake.sources.lake import write_and_read
+
+    parts = {
+        "patients": star.patients, "providers": star.providers, "dates": star.dates,
+        "fact_claims": star.fact_claims, "fact_rx": star.fact_prescriptions,
+    }
+    written = {name: write_and_read(star.spark, df, f"{root}/{name}") for name, df in parts.items()}
+    return Star(star.spark, star.tables, prebuilt=written)
+
+
+def failed_relationships(check: DataFrame) -> list[str]:
+    """Names of relationships with orphan keys (a handful of rows)."""
+    return [r["relationship"] for r in check.filter(~F.col("passed")).select("relationship").collect()]
+
+
 def gold_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reference_check(star_relationships(Star.from_dir(spark, data_dir)))
+    """Writes Gold, then checks every fact-to-dimension relationship on the
+    written tables; an orphan key fails the run."""
+    from medlake.session import work_dir
+
+    written = write_star(Star.from_dir(spark, data_dir), work_dir(spark, "gold"))
+    check = reference_check(star_relationships(written))
+    failed = failed_relationships(check)
+    if failed:
+        raise RuntimeError(f"referential integrity failed: {', '.join(failed)}")
+    return check
