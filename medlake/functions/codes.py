@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # The five landed datasets, in the order reports list them.
 DATA_TYPES = ["beneficiary", "inpatient", "outpatient", "carrier", "prescription"]
 
-# Header columns each landed file must carry, in contract order (extra columns pass).
+# Header columns each landed file must carry, in this order (extra columns pass).
 REQUIRED_COLUMNS = {
     "beneficiary": [
         "DESYNPUF_ID", "BENE_BIRTH_DT", "BENE_DEATH_DT", "BENE_SEX_IDENT_CD",

@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, as plain statements over the Bronze tables.
+"""Expected results of the reports, stated as SQL over the Bronze tables.
 
 Each `sql/<name>.sql` file states what one query returns, in DuckDB's SQL,
 over views named after the tables (`bronze_inpatient`, ...). Files may build
@@ -42,7 +42,7 @@ def _body(name: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The full statement for `name`, with its dependencies as CTEs."""
     deps: list[str] = []
     _order(name, deps)

@@ -218,7 +218,7 @@ def patient_summary(patients: DataFrame, claims: DataFrame, prescriptions: DataF
     return out.withColumn("total_healthcare_cost", F.col("claim_cost") + F.col("rx_cost"))
 
 
-def reference_check(facts: dict[str, tuple[DataFrame, str, DataFrame, str]]) -> DataFrame:
+def integrity_check(facts: dict[str, tuple[DataFrame, str, DataFrame, str]]) -> DataFrame:
     """Referential integrity per relationship: rows, NULL keys, orphan keys.
 
     `facts` maps a relationship name to (fact, fact key column, dimension,
@@ -398,7 +398,7 @@ def gold_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     from medlake.session import work_dir
 
     written = write_star(Star.from_dir(spark, data_dir), work_dir(spark, "gold"))
-    check = reference_check(star_relationships(written))
+    check = integrity_check(star_relationships(written))
     failed = failed_relationships(check)
     if failed:
         raise RuntimeError(f"referential integrity failed: {', '.join(failed)}")

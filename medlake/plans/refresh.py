@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from medlake.functions import DATA_TYPES
 from medlake.plans.bronze import LOAD_TIME, business_columns_by_type, ingest_type
 from medlake.plans.catalog import gold_frames
-from medlake.plans.gold import Star, reference_check, star_relationships
+from medlake.plans.gold import Star, integrity_check, star_relationships
 from medlake.plans.landing import Landing, dataset_status
 from medlake.plans.silver import PARTITIONS, clean_beneficiaries, clean_prescriptions, normalize_diagnoses, \
     normalize_procedures, unify_claims
@@ -145,7 +145,7 @@ def refresh(
         "fact_claims": gold["fact_claims"], "fact_rx": gold["fact_prescriptions"],
     })
     if not _done(spark, root, "check"):
-        _write_read(spark, reference_check(star_relationships(written)), f"{root}/check")
+        _write_read(spark, integrity_check(star_relationships(written)), f"{root}/check")
         _mark(spark, root, "check")
     return spark.read.parquet(f"{root}/check")
 

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB over
+"""Every query that has expected-result SQL returns the same rows as DuckDB over
 the same tables, on the regular data and on the odd data (NULLs, repeated
 rows, repeated keys)."""
 
@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from medlake.plans import clinical, gold, history, landing, quality, reports, silver
-from medlake.plans.reference import available, reference_sql
+from medlake.plans.expected import available, expected_sql
 from tests.compare import compare, duckdb_connection
 
 MODULES = [reports, clinical, gold, history, quality, silver, landing]
@@ -24,17 +24,17 @@ def query_function(name: str):
 NAMES = available()
 
 
-def test_every_reference_has_a_query():
+def test_every_statement_has_a_query():
     for name in NAMES:
         assert query_function(name)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference(spark, folder, name):
+def test_query_matches_sql(spark, folder, name):
     from tests.conftest import DATA_DIR
 
     data_dir = f"{DATA_DIR}/{folder}"
     con = duckdb_connection(data_dir)
-    problems = compare(query_function(name)(spark, data_dir), con, reference_sql(name))
+    problems = compare(query_function(name)(spark, data_dir), con, expected_sql(name))
     assert not problems, problems
