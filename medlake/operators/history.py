@@ -116,3 +116,47 @@ def merge_scd2(
         effective_col,
     )
     return untouched.unionByName(rebuilt.select(*history.columns))
+
+
+def merge_change_versions(
+    history: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    tracked: Sequence[str],
+    effective_col: str,
+) -> DataFrame:
+    """Folds `batch` rows into change-detecting history (`change_versions`
+    output); the result equals `change_versions` over all rows provided every
+    batch row of a key comes after that key's earlier rows in `order_by`.
+
+    Keys absent from the batch, and closed versions of touched keys, are kept
+    as they are. A touched key's current version is re-seeded ahead of its
+    batch rows: a batch row that repeats its tracked values extends it, a
+    change closes it, and new versions continue its numbering.
+    """
+    validity = ["version_number", "effective_start_date", "effective_end_date", "is_current"]
+    batch_keys = batch.select(*keys).distinct()
+    untouched = history.join(batch_keys, list(keys), "left_anti")
+    touched = history.join(batch_keys, list(keys), "left_semi")
+    closed = touched.filter(~F.col("is_current"))
+    seed = touched.filter(F.col("is_current")).select(
+        *keys, *tracked,
+        F.col("effective_start_date").alias(effective_col),
+        *[F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in order_by],
+        F.lit(0).alias("_seed_order"),
+        F.col("version_number").alias("_base"),
+    )
+    rows = batch.select(
+        *keys, *tracked, effective_col, *order_by,
+        F.lit(1).alias("_seed_order"), F.lit(None).cast("int").alias("_base"),
+    )
+    rebuilt = change_versions(
+        seed.unionByName(rows), keys, ["_seed_order", *order_by], tracked, effective_col, keep=["_base"]
+    )
+    base = F.max("_base").over(Window.partitionBy(*keys))
+    renumbered = rebuilt.withColumn(
+        "version_number", (F.col("version_number") + F.coalesce(base, F.lit(1)) - 1).cast("int")
+    ).drop("_base")
+    cols = [*keys, *validity, *tracked]
+    return untouched.select(*cols).unionByName(closed.select(*cols)).unionByName(renumbered.select(*cols))

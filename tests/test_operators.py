@@ -154,3 +154,19 @@ def test_sequences_match_plain_windows_with_a_hot_key(spark):
     got = prior_max(got, ["k"], ["o"], "v", "pmi", inclusive=True, parts=16)
     cols = ["k", "o", "v", "next_v", "next_o", "pm", "pmi"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_merge_change_versions_equals_rebuild(spark, sf001):
+    from medlake.functions import BENEFICIARY_TRACKED
+    from medlake.operators.history import change_versions, merge_change_versions
+
+    bene = spark.read.parquet(f"{sf001}/bronze_beneficiary.parquet")
+    order = ["bronze_load_timestamp", "source_file"]
+    cutoff = F.lit(dt.datetime(2011, 1, 1, tzinfo=dt.timezone.utc))
+    early = bene.filter(F.col("bronze_load_timestamp") < cutoff)
+    late = bene.filter(F.col("bronze_load_timestamp") >= cutoff)
+    history = change_versions(early, ["desynpuf_id"], order, BENEFICIARY_TRACKED, "bronze_load_date")
+    merged = merge_change_versions(history, late, ["desynpuf_id"], order, BENEFICIARY_TRACKED, "bronze_load_date")
+    full = change_versions(bene, ["desynpuf_id"], order, BENEFICIARY_TRACKED, "bronze_load_date")
+    cols = full.columns
+    assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, full.collect()))
