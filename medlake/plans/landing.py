@@ -92,9 +92,13 @@ def header_check(listing: DataFrame, lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- profile
 
 
-def _profile_of(h: DataFrame, lines: DataFrame) -> DataFrame:
+def _profile_of(
+    h: DataFrame, lines: DataFrame, large_bytes: int = LARGE_FILE_BYTES, profile_rows: int = PROFILE_ROWS
+) -> DataFrame:
     """Per file of `h` (file_path, size_bytes, names): data rows, undecodable
-    rows, blank-id rows and blank values per header name; keeps h's columns."""
+    rows, blank-id rows and blank values per header name; keeps h's columns.
+    Files over `large_bytes` are profiled on their first `profile_rows`
+    decodable data lines."""
     data = lines.filter(F.col("line_no") > 1).join(
         h.select("file_path", "size_bytes", F.size("names").alias("_n")), "file_path"
     )
@@ -106,13 +110,13 @@ def _profile_of(h: DataFrame, lines: DataFrame) -> DataFrame:
     # A large file is profiled on its first PROFILE_ROWS decodable lines. Those
     # lie within the first PROFILE_ROWS + 1 + (undecodable lines) lines, so the
     # ordinal is only computed over that bounded prefix of each large file.
-    large = F.col("size_bytes") > LARGE_FILE_BYTES
+    large = F.col("size_bytes") > large_bytes
     small_part = decodable.filter(~large)
     large_part = decodable.filter(large).join(counts.select("file_path", "malformed_rows"), "file_path")
-    large_part = large_part.filter(F.col("line_no") <= PROFILE_ROWS + 1 + F.col("malformed_rows"))
+    large_part = large_part.filter(F.col("line_no") <= profile_rows + 1 + F.col("malformed_rows"))
     large_part = large_part.withColumn(
         "_ord", F.row_number().over(Window.partitionBy("file_path").orderBy("line_no"))
-    ).filter(F.col("_ord") <= PROFILE_ROWS)
+    ).filter(F.col("_ord") <= profile_rows)
     cols = ["file_path", "line", "_n"]
     profiled = small_part.select(*cols).unionByName(large_part.select(*cols))
     # Positions of blank fields within the header's width, one row per blank cell.
@@ -154,9 +158,11 @@ def _profile_of(h: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def line_profile(listing: DataFrame, lines: DataFrame) -> DataFrame:
+def line_profile(
+    listing: DataFrame, lines: DataFrame, large_bytes: int = LARGE_FILE_BYTES, profile_rows: int = PROFILE_ROWS
+) -> DataFrame:
     """Per listed file: data rows, undecodable rows, blank values per header column."""
-    return _profile_of(headers(listing, lines), lines).select(*PROFILE_COLUMNS)
+    return _profile_of(headers(listing, lines), lines, large_bytes, profile_rows).select(*PROFILE_COLUMNS)
 
 
 PROFILE_COLUMNS = ["file_path", "row_count", "malformed_rows", "blank_id_rows", "null_counts"]
