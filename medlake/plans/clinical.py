@@ -15,7 +15,7 @@ from medlake.operators.intervals import chain_episodes, followed_within
 from medlake.operators.sequences import next_values
 from medlake.operators.ranking import top_k
 from medlake.plans.silver import clean_prescriptions, normalize_diagnoses
-from medlake.functions import parse_ymd, read_number
+from medlake.functions import is_blank, parse_ymd, read_number
 from medlake.sources import bronze
 
 # Readmission window after discharge, in days.
@@ -32,11 +32,11 @@ POLYPHARMACY_PRODUCTS = 5
 
 def inpatient_stays(inpatient: DataFrame) -> DataFrame:
     """One row per inpatient claim (segment '1', latest version) with parsable
-    dates and thru not before from: desynpuf_id, clm_id, from_dt, thru_dt, payment."""
+    dates and thru not before from: desynpuf_id, clm_id, prvdr_num, from_dt, thru_dt, payment."""
     first_segments = inpatient.filter(F.col("segment") == "1")
     latest = latest_version(first_segments, ["clm_id", "segment"])
     stays = latest.select(
-        "desynpuf_id", "clm_id",
+        "desynpuf_id", "clm_id", "prvdr_num",
         parse_ymd("clm_from_dt").alias("from_dt"),
         parse_ymd("clm_thru_dt").alias("thru_dt"),
         read_number("clm_pmt_amt").alias("payment"),
@@ -47,16 +47,32 @@ def inpatient_stays(inpatient: DataFrame) -> DataFrame:
     )
 
 
+def readmitted_flags(stays: DataFrame, min_days: int = READMIT_MIN_DAYS,
+                     max_days: int = READMIT_MAX_DAYS) -> DataFrame:
+    """Each stay with `readmitted`: another stay of the patient starts 1..30 days after it ends."""
+    hits = followed_within(
+        stays, stays, "desynpuf_id", "clm_id", "thru_dt", "from_dt", min_days, max_days
+    ).withColumn("_hit", F.lit(True))
+    return stays.join(hits, "clm_id", "left").withColumn("readmitted", F.coalesce("_hit", F.lit(False))).drop("_hit")
+
+
+def readmissions_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-day readmission rate per institutional provider of the index stay
+    (stays with a non-blank provider number)."""
+    flagged = readmitted_flags(inpatient_stays(bronze(spark, data_dir, "inpatient")))
+    flagged = flagged.filter(F.col("prvdr_num").isNotNull() & ~is_blank("prvdr_num"))
+    out = flagged.groupBy("prvdr_num").agg(
+        F.count("*").alias("discharges"), F.count_if("readmitted").alias("readmitted")
+    )
+    return out.withColumn("rate", F.col("readmitted") / F.col("discharges"))
+
+
 def readmissions(stays: DataFrame, min_days: int = READMIT_MIN_DAYS,
                  max_days: int = READMIT_MAX_DAYS) -> DataFrame:
     """Per discharge year: stays, readmitted stays and the readmission rate."""
-    readmitted = followed_within(
-        stays, stays, "desynpuf_id", "clm_id", "thru_dt", "from_dt", min_days, max_days
-    ).withColumn("_readmitted", F.lit(True))
-    flagged = stays.join(readmitted, "clm_id", "left")
+    flagged = readmitted_flags(stays, min_days, max_days)
     out = flagged.groupBy(F.year("thru_dt").alias("discharge_year")).agg(
-        F.count("*").alias("discharges"),
-        F.count_if(F.coalesce("_readmitted", F.lit(False))).alias("readmitted"),
+        F.count("*").alias("discharges"), F.count_if("readmitted").alias("readmitted")
     )
     return out.withColumn("rate", F.col("readmitted") / F.col("discharges"))
 

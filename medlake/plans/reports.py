@@ -297,6 +297,16 @@ def age_band_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cost_by_chronic_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current patients and their average costs by number of chronic conditions."""
+    return _current_with_summary(spark, data_dir).groupBy("chronic_condition_count").agg(
+        F.count("*").alias("patients"),
+        F.avg("total_healthcare_cost").alias("avg_total_cost"),
+        F.avg("claim_cost").alias("avg_claim_cost"),
+        F.avg("rx_cost").alias("avg_rx_cost"),
+    )
+
+
 def esrd_patient_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients and average costs by end-stage renal disease indicator."""
     return _current_with_summary(spark, data_dir).groupBy("bene_esrd_ind").agg(
