@@ -1,9 +1,9 @@
 """Type-2 slowly changing dimensions.
 
 `scd2` turns a stream of loads into validity intervals: every row is a
-version, valid from its load date until the next row's load date. The window
-partitions by the natural key, so the only shuffle is one exchange on that key;
-a key holds one row per load, which bounds every window partition.
+version, valid from its load date until the next row's load date. Exact copies
+are counted rather than windowed, so a window partition holds one row per
+distinct delivery of a key, however many copies arrived.
 
 `change_versions` is the change-detecting variant: a row opens a version only
 when a tracked attribute differs (NULL equal to NULL) from the previous row.
@@ -37,17 +37,31 @@ def scd2(
     current: str = "is_current",
 ) -> DataFrame:
     """Adds validity columns: start = the row's `effective_col`, end = the next
-    row's, or 9999-12-31 for the last row, which alone is current."""
+    row's, or 9999-12-31 for the last row, which alone is current.
+
+    Exact copies (rows equal in every column) are first collapsed with a
+    counted aggregation, which partial aggregation shrinks map-side, so the
+    window only holds distinct rows of a key however many copies were
+    delivered. Each copy is then restored: every copy but the last ends on its
+    own start date (its next row is the next copy); the last copy ends on the
+    next distinct row's date and is current when there is none.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     w = Window.partitionBy(*keys).orderBy(*_order(order_by))
     nxt = F.lead(F.col(effective_col)).over(w)
     has_next = F.lead(F.lit(True)).over(w)
-    return df.withColumns(
+    windowed = counted.withColumns({"_next": nxt, "_has_next": has_next.isNotNull()})
+    copies = windowed.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    last_copy = F.col("_i") == F.col("_copies")
+    return copies.withColumns(
         {
             start: F.col(effective_col),
-            end: F.coalesce(nxt, F.lit(OPEN_END).cast("date")),
-            current: has_next.isNull(),
+            end: F.when(last_copy, F.coalesce(F.col("_next"), F.lit(OPEN_END).cast("date"))).otherwise(
+                F.col(effective_col)
+            ),
+            current: last_copy & ~F.col("_has_next"),
         }
-    )
+    ).drop("_copies", "_next", "_has_next", "_i")
 
 
 def change_versions(
@@ -64,6 +78,9 @@ def change_versions(
     Output: keys, version_number, effective_start_date, effective_end_date,
     is_current, then the tracked (and `keep`) values of the opening row.
     """
+    # Exact copies never open a version, so they are dropped first (a
+    # partial-aggregated distinct); the window then sees distinct rows only.
+    df = df.distinct()
     w = Window.partitionBy(*keys).orderBy(*_order(order_by))
     first = F.lag(F.lit(True)).over(w).isNull()
     changed = first

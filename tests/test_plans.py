@@ -31,9 +31,12 @@ def test_unpivot_scans_once(spark, sf001):
     assert "Exchange" not in text
 
 
-def test_history_has_one_exchange(spark, sf001):
+def test_history_collapses_copies_before_its_window(spark, sf001):
+    """Two exchanges: a partial-aggregated copy count, then the key's window."""
     df = silver.clean_beneficiaries(spark.read.parquet(f"{sf001}/bronze_beneficiary.parquet"))
-    assert len(re.findall(r"^\(\d+\) Exchange", plan_text(df), re.MULTILINE)) == 1
+    text = plan_text(df)
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE)) == 2
+    assert "partial_count" in text
 
 
 @pytest.mark.parametrize(
