@@ -9,8 +9,9 @@ two distributed passes:
    q - m and q + m (Greenwald-Khanna, rank error at most n / ACCURACY), with a
    margin m that is twice that error. The exact answer lies between them.
 2. Rows strictly below the low bound are only counted; the rows inside the
-   band (about 4 n / ACCURACY of them) are ranked exactly, and the value at
-   rank k - below is the answer.
+   band (about 4 n / ACCURACY of them) are counted per distinct value and
+   ranked by a running count, and the value whose rank span holds
+   k - below is the answer. A value repeated across many rows is one row here.
 
 Both passes are partial + final aggregations or a window over the narrow band,
 so no task ever holds more than the band of one group. The band is checked: if
@@ -73,11 +74,15 @@ def nearest_rank_percentiles(
         .agg(F.count("*").alias("_below"))
     )
     band = j.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    w = Window.partitionBy(*group_cols, "_q").orderBy("_v")
-    ranked = band.withColumn("_r", F.row_number().over(w))
+    # Count each distinct value in the band first, so a value repeated many
+    # times is one row in the window; the running count gives its rank span.
+    counts = band.groupBy(*group_cols, "_q", "_k", "_v").agg(F.count("*").alias("_c"))
+    w = Window.partitionBy(*group_cols, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("_upto", F.sum("_c").over(w))
+    start = F.coalesce(F.col("_below"), F.lit(0))
     picked = (
         ranked.join(below, [*group_cols, "_q"], "left")
-        .filter(F.col("_r") + F.coalesce(F.col("_below"), F.lit(0)) == F.col("_k"))
+        .filter((start + F.col("_upto") - F.col("_c") < F.col("_k")) & (start + F.col("_upto") >= F.col("_k")))
         .select(*group_cols, "_q", F.col("_v").alias("_ans"))
     )
     out = bands.select(*group_cols, "_n", "_q").join(picked, [*group_cols, "_q"], "left")

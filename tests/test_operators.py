@@ -173,3 +173,13 @@ def test_merge_change_versions_equals_rebuild(spark, sf001):
     full = change_versions(bene, ["desynpuf_id"], order, BENEFICIARY_TRACKED, "bronze_load_date")
     cols = full.columns
     assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_percentiles_with_a_dominant_value(spark):
+    rows = [("y", 3.0)] * 5000 + [("y", float(i)) for i in range(4000)] + [("z", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in nearest_rank_percentiles(df, ["g"], "v", [50, 90, 99], ["p50", "p90", "p99"]).collect()}
+    vals = sorted(v for g, v in rows if g == "y")
+    for p, name in ((50, "p50"), (90, "p90"), (99, "p99")):
+        assert getattr(got["y"], name) == vals[math.ceil(p * len(vals) / 100) - 1]
+    assert (got["z"].p50, got["z"].n) == (1.0, 1)
