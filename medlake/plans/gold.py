@@ -374,17 +374,23 @@ def star_relationships(s: Star) -> dict:
     }
 
 
-def write_star(star: Star, root: str) -> Star:
-    """Writes the dimensions and facts under `root` and returns a Star over the
-    written tables (read back with their schemas)."""
+def write_star(star: Star, root: str, with_summary: bool = False) -> Star:
+    """Writes the star under `root` and returns a Star over the written tables.
+
+    Dimensions are written first and the facts are built from the written
+    dimensions, so each dimension is computed once rather than once per fact.
+    """
     from medlake.sources.lake import write_and_read
 
-    parts = {
-        "patients": star.patients, "providers": star.providers, "dates": star.dates,
-        "fact_claims": star.fact_claims, "fact_rx": star.fact_prescriptions,
-    }
-    written = {name: write_and_read(star.spark, df, f"{root}/{name}") for name, df in parts.items()}
-    return Star(star.spark, star.tables, prebuilt=written)
+    spark = star.spark
+    dims = {"patients": star.patients, "providers": star.providers, "dates": star.dates}
+    written = {name: write_and_read(spark, df, f"{root}/{name}") for name, df in dims.items()}
+    on_dims = Star(spark, star.tables, prebuilt={**star._cache, **written})
+    facts = {"fact_claims": on_dims.fact_claims, "fact_rx": on_dims.fact_prescriptions}
+    if with_summary:
+        facts["summary"] = on_dims.summary
+    written.update({name: write_and_read(spark, df, f"{root}/{name}") for name, df in facts.items()})
+    return Star(spark, star.tables, prebuilt={**star._cache, **written})
 
 
 def failed_relationships(check: DataFrame) -> list[str]:

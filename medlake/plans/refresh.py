@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from medlake.functions import DATA_TYPES
 from medlake.plans.bronze import LOAD_TIME, business_columns_by_type, ingest_type
 from medlake.plans.catalog import gold_frames
-from medlake.plans.gold import Star, integrity_check, star_relationships
+from medlake.plans.gold import Star, integrity_check, star_relationships, write_star
 from medlake.plans.landing import Landing, dataset_status
 from medlake.plans.silver import PARTITIONS, clean_beneficiaries, clean_prescriptions, normalize_diagnoses, \
     normalize_procedures, unify_claims
@@ -129,14 +129,17 @@ def refresh(
         plan = silver_plans[name]()
         silver[name] = spark.read.schema(plan.schema).parquet(f"{root}/silver/{name}").select(*plan.columns)
     base = {"claims": silver["claims_unified"], "prescriptions": silver["prescriptions_clean"]}
-    frames = gold_frames(Star(spark, tables, prebuilt=base))
+    names = {"patients": "dim_patient", "providers": "dim_provider", "dates": "dim_date",
+             "fact_claims": "fact_claims", "fact_rx": "fact_prescriptions", "summary": "patient_summary"}
     if not _done(spark, root, "gold"):
-        for name, df in frames.items():
-            write_table(df, f"{root}/gold/{name}")
+        write_star(Star(spark, tables, prebuilt=base), f"{root}/gold", with_summary=True)
+        write_table(Star(spark, tables).diagnoses, f"{root}/gold/dim_diagnosis")
         _mark(spark, root, "gold")
     if stop_after == "gold":
         raise RefreshStopped("gold")
-    gold = {name: spark.read.schema(df.schema).parquet(f"{root}/gold/{name}") for name, df in frames.items()}
+    frames = gold_frames(Star(spark, tables, prebuilt=base))  # schemas of the written tables
+    gold = {table: spark.read.schema(frames[table].schema).parquet(f"{root}/gold/{key}")
+            for key, table in names.items()}
 
     # 5. integrity check over the written star
     written = Star(spark, tables, prebuilt={
