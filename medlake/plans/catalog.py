@@ -17,12 +17,6 @@ from medlake.plans.silver import PARTITIONS, silver_tables
 from medlake.session import work_dir
 from medlake.sources.lake import write_table
 
-GOLD_TABLES = [
-    "dim_patient", "dim_provider", "dim_diagnosis", "dim_date",
-    "fact_claims", "fact_prescriptions", "patient_summary",
-]
-
-
 def ensure_database(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from medlake.functions import date_key, is_blank, stable_key
 from medlake.plans.silver import (
-    LOAD_ORDER,
     clean_beneficiaries,
     clean_prescriptions,
     normalize_diagnoses,

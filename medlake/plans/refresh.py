@@ -32,9 +32,6 @@ from medlake.session import work_dir
 from medlake.sources import bronze
 from medlake.sources.lake import write_table
 
-STAGES = ["validate", "bronze", "silver", "gold", "check"]
-
-
 class RefreshStopped(RuntimeError):
     """Raised when a refresh is asked to stop after a stage."""
 
