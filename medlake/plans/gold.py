@@ -221,29 +221,41 @@ def integrity_check(facts: dict[str, tuple[DataFrame, str, DataFrame, str]]) ->
     """Referential integrity per relationship: rows, NULL keys, orphan keys.
 
     `facts` maps a relationship name to (fact, fact key column, dimension,
-    dimension key column). Orphans are found with one left join of the fact's
-    distinct keys against the dimension's keys, so each relationship costs
-    one aggregation and one join over distinct keys only.
+    dimension key column). Each fact table is read once: every row becomes one
+    (relationship, key) pair per relationship it takes part in, the pairs are
+    counted per distinct key (partial aggregation), and the distinct keys are
+    left-joined to the dimensions' keys. Every relationship gets a row.
     """
-    parts = []
+    by_fact: dict[int, tuple[DataFrame, list]] = {}
     for name, (fact, fkey, dim, dkey) in facts.items():
-        per_key = fact.groupBy(F.col(fkey).alias("_k")).agg(F.count("*").alias("_n"))
-        dim_keys = dim.select(F.col(dkey).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-        joined = per_key.join(dim_keys, "_k", "left")
-        parts.append(
-            joined.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
-                F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0))
-                .cast("long").alias("null_keys"),
-                F.coalesce(
-                    F.sum(F.when(F.col("_k").isNotNull() & F.col("_hit").isNull(), F.col("_n"))),
-                    F.lit(0),
-                ).cast("long").alias("orphan_keys"),
-            ).select(F.lit(name).alias("relationship"), "*")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        by_fact.setdefault(id(fact), (fact, []))[1].append((name, fkey, dim, dkey))
+    counted, dim_keys = [], []
+    for fact, rels in by_fact.values():
+        pairs = fact.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(n).alias("_rel"), F.col(fk).cast("string").alias("_k")) for n, fk, _, _ in rels])
+            ).alias("_p")
+        ).select("_p._rel", "_p._k")
+        counted.append(pairs.groupBy("_rel", "_k").agg(F.count("*").alias("_n")))
+        for n, _, dim, dk in rels:
+            dim_keys.append(dim.select(F.lit(n).alias("_rel"), F.col(dk).cast("string").alias("_k")).distinct())
+    per_key = counted[0]
+    for c in counted[1:]:
+        per_key = per_key.unionByName(c)
+    known = dim_keys[0]
+    for d in dim_keys[1:]:
+        known = known.unionByName(d)
+    joined = per_key.join(known.withColumn("_hit", F.lit(True)), ["_rel", "_k"], "left")
+    stats = joined.groupBy("_rel").agg(
+        F.sum("_n").alias("row_count"),
+        F.sum(F.when(F.col("_k").isNull(), F.col("_n"))).alias("null_keys"),
+        F.sum(F.when(F.col("_k").isNotNull() & F.col("_hit").isNull(), F.col("_n"))).alias("orphan_keys"),
+    )
+    names = facts[next(iter(facts))][0].sparkSession.createDataFrame([(n,) for n in facts], "_rel string")
+    out = names.join(stats, "_rel", "left").select(
+        F.col("_rel").alias("relationship"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "null_keys", "orphan_keys")],
+    )
     return out.withColumn("passed", F.col("orphan_keys") == 0)
 
 

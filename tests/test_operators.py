@@ -183,3 +183,22 @@ def test_percentiles_with_a_dominant_value(spark):
     for p, name in ((50, "p50"), (90, "p90"), (99, "p99")):
         assert getattr(got["y"], name) == vals[math.ceil(p * len(vals) / 100) - 1]
     assert (got["z"].p50, got["z"].n) == (1.0, 1)
+
+
+def test_integrity_check_finds_seeded_orphans(spark):
+    from medlake.plans.gold import integrity_check
+
+    dim = spark.createDataFrame([("a",), ("b",)], "k string")
+    dates = spark.createDataFrame([(20100101,)], "d int")
+    fact = spark.createDataFrame(
+        [("a", 20100101), ("a", 20100101), ("zz", 20100101), (None, None), ("b", 19990101)], "k string, d int"
+    )
+    empty = spark.createDataFrame([], "k string")
+    out = {r.relationship: r for r in integrity_check({
+        "f.k": (fact, "k", dim, "k"),
+        "f.d": (fact, "d", dates, "d"),
+        "e.k": (empty, "k", dim, "k"),
+    }).collect()}
+    assert (out["f.k"].row_count, out["f.k"].null_keys, out["f.k"].orphan_keys, out["f.k"].passed) == (5, 1, 1, False)
+    assert (out["f.d"].null_keys, out["f.d"].orphan_keys) == (1, 1)
+    assert (out["e.k"].row_count, out["e.k"].passed) == (0, True)
