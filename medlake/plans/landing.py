@@ -4,9 +4,11 @@ Each rule is an aggregation keyed by `file_path` over the landing lines, so
 every file is checked in parallel and a very large file is split across many
 tasks (partial aggregation), rather than reading files one by one.
 
-- `list_csv_files`: landed objects named `*.csv` (case-sensitive) and their sizes.
+- `file_stats`: one aggregation over all lines gives, per landed `*.csv` file
+  (case-sensitive), its size, data rows, undecodable rows and header names.
 - `header_check`: required header columns missing per file.
-- `line_profile`: data rows, undecodable rows and blank values per header column.
+- `blank_counts` / `line_profile`: blank values per header column, from one
+  more pass over the decodable data lines.
 - `file_report`: one verdict per file with error and warning kinds.
 - `dataset_status`: PASSED / FAILED / ERROR per data type.
 - `failure_digest`: the first invalid files of each data type with their errors.
@@ -54,74 +56,88 @@ def _by_type(mapping: dict, default) -> Column:
 
 def list_csv_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Landed objects whose name ends in `.csv`, with their byte size."""
-    csv = files.filter(F.col("file_path").endswith(".csv")).select("file_path", "data_type")
-    sizes = lines.groupBy("file_path").agg(
-        F.sum(F.octet_length("line") + 1).cast("long").alias("size_bytes")
-    )
-    return csv.join(sizes, "file_path", "left").select(
-        "file_path", "data_type", F.coalesce("size_bytes", F.lit(0)).cast("long").alias("size_bytes")
-    )
-
-
-def headers(listing: DataFrame, lines: DataFrame) -> DataFrame:
-    """Listed files with their header names (line 1; empty for a file without lines)."""
-    first = lines.filter(F.col("line_no") == 1).select(
-        "file_path", header_names(text("line")).alias("_names")
-    )
-    return listing.join(first, "file_path", "left").withColumn(
-        "names", F.coalesce("_names", F.array().cast("array<string>"))
-    ).drop("_names")
+    return file_stats(files, lines).select("file_path", "data_type", "size_bytes")
 
 
-def _checks_of(h: DataFrame) -> DataFrame:
-    required = _by_type(REQUIRED_COLUMNS, F.array().cast("array<string>"))
-    return h.select(
+def header_check(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per listed file: header column count, first ten names, missing required names."""
+    per_file = file_stats(listing.select("file_path", "data_type"), lines)
+    return per_file.select(
         "file_path",
         "data_type",
         F.size("names").cast("int").alias("column_count"),
         F.slice("names", 1, 10).alias("first_columns"),
-        F.filter(required, lambda r: ~F.array_contains(F.col("names"), r)).alias("missing_columns"),
+        "missing_columns",
     )
 
 
-def header_check(listing: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per listed file: header column count, first ten names, missing required names."""
-    return _checks_of(headers(listing, lines))
+def line_profile(
+    listing: DataFrame, lines: DataFrame, large_bytes: int = LARGE_FILE_BYTES, profile_rows: int = PROFILE_ROWS
+) -> DataFrame:
+    """Per listed file: data rows, undecodable rows, blank values per header column."""
+    per_file = file_stats(listing.select("file_path", "data_type"), lines)
+    blanks = blank_counts(per_file, lines, large_bytes, profile_rows)
+    return _with_null_counts(per_file, blanks).select(*PROFILE_COLUMNS)
 
 
-# ------------------------------------------------------------------- profile
+PROFILE_COLUMNS = ["file_path", "row_count", "malformed_rows", "blank_id_rows", "null_counts"]
 
 
-def _profile_of(
-    h: DataFrame, lines: DataFrame, large_bytes: int = LARGE_FILE_BYTES, profile_rows: int = PROFILE_ROWS
-) -> DataFrame:
-    """Per file of `h` (file_path, size_bytes, names): data rows, undecodable
-    rows, blank-id rows and blank values per header name; keeps h's columns.
-    Files over `large_bytes` are profiled on their first `profile_rows`
-    decodable data lines."""
-    data = lines.filter(F.col("line_no") > 1).join(
-        h.select("file_path", "size_bytes", F.size("names").alias("_n")), "file_path"
+# ------------------------------------------------------ one pass per file
+
+
+def file_stats(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per listed CSV file from a single aggregation over all lines:
+    data_type, size_bytes, row_count, malformed_rows and header names."""
+    stats = lines.groupBy("file_path").agg(
+        F.sum(F.octet_length("line") + 1).cast("long").alias("size_bytes"),
+        F.count_if(F.col("line_no") > 1).alias("row_count"),
+        F.count_if((F.col("line_no") > 1) & ~is_utf8("line")).alias("malformed_rows"),
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_header"),
     )
-    data = data.withColumn("_ok", is_utf8("line"))
-    counts = data.groupBy("file_path").agg(
-        F.count("*").alias("row_count"), F.count_if(~F.col("_ok")).alias("malformed_rows")
+    csv = files.filter(F.col("file_path").endswith(".csv")).select("file_path", "data_type")
+    j = csv.join(stats, "file_path", "left")
+    names = F.when(F.col("_header").isNull(), F.array().cast("array<string>")).otherwise(header_names(text("_header")))
+    out = j.select(
+        "file_path",
+        "data_type",
+        F.coalesce("size_bytes", F.lit(0)).cast("long").alias("size_bytes"),
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce("malformed_rows", F.lit(0)).cast("long").alias("malformed_rows"),
+        names.alias("names"),
     )
-    decodable = data.filter("_ok")
-    # A large file is profiled on its first PROFILE_ROWS decodable lines. Those
-    # lie within the first PROFILE_ROWS + 1 + (undecodable lines) lines, so the
-    # ordinal is only computed over that bounded prefix of each large file.
-    large = F.col("size_bytes") > large_bytes
-    small_part = decodable.filter(~large)
-    large_part = decodable.filter(large).join(counts.select("file_path", "malformed_rows"), "file_path")
-    large_part = large_part.filter(F.col("line_no") <= profile_rows + 1 + F.col("malformed_rows"))
-    large_part = large_part.withColumn(
-        "_ord", F.row_number().over(Window.partitionBy("file_path").orderBy("line_no"))
-    ).filter(F.col("_ord") <= profile_rows)
-    cols = ["file_path", "line", "_n"]
-    profiled = small_part.select(*cols).unionByName(large_part.select(*cols))
-    # Positions of blank fields within the header's width, one row per blank cell.
+    required = _by_type(REQUIRED_COLUMNS, F.array().cast("array<string>"))
+    return out.withColumn(
+        "missing_columns", F.filter(required, lambda r: ~F.array_contains(F.col("names"), r))
+    )
+
+
+def blank_counts(
+    per_file: DataFrame, lines: DataFrame, large_bytes: int = LARGE_FILE_BYTES,
+    profile_rows: int = PROFILE_ROWS, any_large: bool = True,
+) -> DataFrame:
+    """Per file: blank values per header name (`null_counts`) and `blank_id_rows`,
+    from one pass over the decodable data lines. Files over `large_bytes` count
+    only their first `profile_rows` decodable data lines; that cut is computed
+    over a bounded prefix of those files, and skipped when `any_large` is False."""
+    meta = per_file.select(
+        "file_path", "size_bytes", "malformed_rows", F.size("names").alias("_n"),
+        (F.col("size_bytes") > large_bytes).alias("_large"),
+    )
+    data = lines.filter(F.col("line_no") > 1).join(F.broadcast(meta), "file_path")
+    data = data.filter(is_utf8("line"))
+    if any_large:
+        prefix = data.filter(F.col("_large") & (F.col("line_no") <= profile_rows + 1 + F.col("malformed_rows")))
+        cut = (
+            prefix.withColumn("_ord", F.row_number().over(Window.partitionBy("file_path").orderBy("line_no")))
+            .filter(F.col("_ord") <= profile_rows)
+            .groupBy("file_path").agg(F.max("line_no").alias("_cut"))
+        )
+        data = data.join(F.broadcast(cut), "file_path", "left").filter(
+            ~F.col("_large") | (F.col("line_no") <= F.col("_cut"))
+        )
     fields = split_plain(text("line"))
-    blanks = profiled.select(
+    blanks = data.select(
         "file_path",
         F.explode(
             F.filter(
@@ -132,12 +148,13 @@ def _profile_of(
         ).alias("_pos"),
     )
     per_pos = blanks.groupBy("file_path", "_pos").agg(F.count("*").alias("_cnt"))
-    out = h.join(counts, "file_path", "left").join(
-        per_pos.groupBy("file_path").agg(F.collect_list(F.struct("_pos", "_cnt")).alias("_blanks")),
-        "file_path", "left",
-    )
-    # Name each blank position; repeated header names add up under one key,
-    # ordered by the name's first position.
+    return per_pos.groupBy("file_path").agg(F.collect_list(F.struct("_pos", "_cnt")).alias("_blanks"))
+
+
+def _with_null_counts(per_file: DataFrame, blanks: DataFrame) -> DataFrame:
+    """Names each blank position; repeated header names add up under one key,
+    ordered by the name's first position."""
+    out = per_file.join(blanks, "file_path", "left")
     named = F.transform(
         F.coalesce("_blanks", F.array().cast("array<struct<_pos:int,_cnt:bigint>>")),
         lambda b: F.struct(F.get(F.col("names"), b["_pos"]).alias("k"), b["_pos"].alias("p"), b["_cnt"].alias("c")),
@@ -150,24 +167,12 @@ def _profile_of(
         )),
     )
     return out.select(
-        *h.columns,
-        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
-        F.coalesce("malformed_rows", F.lit(0)).cast("long").alias("malformed_rows"),
+        *per_file.columns,
         F.coalesce(null_counts[ID_COLUMN], F.lit(0)).cast("long").alias("blank_id_rows"),
         null_counts.alias("null_counts"),
     )
 
 
-def line_profile(
-    listing: DataFrame, lines: DataFrame, large_bytes: int = LARGE_FILE_BYTES, profile_rows: int = PROFILE_ROWS
-) -> DataFrame:
-    """Per listed file: data rows, undecodable rows, blank values per header column."""
-    return _profile_of(headers(listing, lines), lines, large_bytes, profile_rows).select(*PROFILE_COLUMNS)
-
-
-PROFILE_COLUMNS = ["file_path", "row_count", "malformed_rows", "blank_id_rows", "null_counts"]
-
-
 # -------------------------------------------------------------------- report
 
 
@@ -310,16 +315,27 @@ class Landing:
     """The validation plans over one landing zone, shared by the reports."""
 
     def __init__(self, spark: SparkSession, files: DataFrame, lines: DataFrame):
+        """The per-file table (one row per file: sizes, counts, header) is
+        built by one aggregation over the lines and kept with a reliable
+        checkpoint, so the listing, header check, profile and report all share
+        it and the lines are read once more only, for the blank-value profile."""
         self.spark = spark
         self.files = files
         self.lines = lines
-        self.listing = list_csv_files(files, lines)
-        h = headers(self.listing, lines)
-        checks = _checks_of(h)
-        self.checks = checks
-        per_file = _profile_of(h.join(checks.select("file_path", "missing_columns"), "file_path"), lines)
-        self.profile = per_file.select(*PROFILE_COLUMNS)
-        self.report = file_report(per_file)
+        per_file = file_stats(files, lines).checkpoint()
+        any_large = per_file.filter(F.col("size_bytes") > LARGE_FILE_BYTES).limit(1).count() > 0
+        full = _with_null_counts(per_file, blank_counts(per_file, lines, any_large=any_large))
+        self.per_file = per_file
+        self.listing = per_file.select("file_path", "data_type", "size_bytes")
+        self.checks = per_file.select(
+            "file_path",
+            "data_type",
+            F.size("names").cast("int").alias("column_count"),
+            F.slice("names", 1, 10).alias("first_columns"),
+            "missing_columns",
+        )
+        self.profile = full.select(*PROFILE_COLUMNS)
+        self.report = file_report(full)
 
     def materialize(self) -> "Landing":
         """Computes the per-file report once and keeps it (reliable checkpoint),
