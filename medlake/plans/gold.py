@@ -192,11 +192,14 @@ def fact_prescriptions(prescriptions: DataFrame, patients: DataFrame) -> DataFra
     return out.select(*FACT_RX_COLUMNS)
 
 
-def patient_summary(patients: DataFrame, claims: DataFrame, prescriptions: DataFrame) -> DataFrame:
+def patient_summary(
+    patients: DataFrame, claims: DataFrame, prescriptions: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Per current patient: claim and drug counts and costs and their total.
 
     Facts are aggregated per `desynpuf_id` before joining (partial aggregation
     collapses a hot patient map-side), then left-joined to the current versions.
+    `keep` carries extra patient columns (e.g. demographics for reports).
     """
     c = claims.groupBy("desynpuf_id").agg(
         F.count("*").alias("claim_count"), F.sum("payment_amount").alias("claim_cost")
@@ -204,7 +207,7 @@ def patient_summary(patients: DataFrame, claims: DataFrame, prescriptions: DataF
     r = prescriptions.groupBy("desynpuf_id").agg(
         F.count("*").alias("rx_count"), F.sum("total_cost").alias("rx_cost")
     )
-    cur = current_patients(patients).select("patient_key", "desynpuf_id")
+    cur = current_patients(patients).select("patient_key", "desynpuf_id", *keep)
     out = cur.join(c, "desynpuf_id", "left").join(r, "desynpuf_id", "left")
     out = out.select(
         "patient_key",
@@ -213,6 +216,7 @@ def patient_summary(patients: DataFrame, claims: DataFrame, prescriptions: DataF
         F.coalesce("claim_cost", F.lit(0.0)).alias("claim_cost"),
         F.coalesce("rx_count", F.lit(0)).cast("long").alias("rx_count"),
         F.coalesce("rx_cost", F.lit(0.0)).alias("rx_cost"),
+        *keep,
     )
     return out.withColumn("total_healthcare_cost", F.col("claim_cost") + F.col("rx_cost"))
 

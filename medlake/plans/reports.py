@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from medlake.functions import CHRONIC_FLAGS, is_blank, read_number
 from medlake.operators.quantiles import nearest_rank_percentiles
 from medlake.operators.ranking import top_k
-from medlake.plans.gold import Star, current_patients
+from medlake.plans.gold import Star, current_patients, patient_summary
 from medlake.plans.silver import (
     clean_beneficiaries,
     clean_prescriptions,
@@ -267,9 +267,11 @@ def high_cost_patients_top100(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_with_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current patients' demographics beside their summary, built from one
+    patient dimension (the summary carries the demographic columns)."""
     s = Star.from_dir(spark, data_dir)
-    cur = current_patients(s.patients).drop("desynpuf_id")
-    return cur.join(s.summary, "patient_key")
+    keep = ("gender", "age", "is_deceased", "bene_esrd_ind", "chronic_condition_count")
+    return patient_summary(s.patients, s.claims, s.prescriptions, keep=keep)
 
 
 def cost_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
