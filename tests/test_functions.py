@@ -115,3 +115,33 @@ def test_scd2_intervals(spark):
     assert out[("A", "f2")].effective_end_date == dt.date(9999, 12, 31) and out[("A", "f2")].is_current
     assert out[("B", "f1")].effective_end_date == out[("B", "f1")].effective_start_date
     assert out[("B", "f1r")].is_current
+
+
+def test_readers_match_python_on_random_text(spark):
+    """Random short strings (made up for the test) read the same way by the
+    Spark expressions and by a plain Python restatement of the rules."""
+    import random
+    import re
+
+    rng = random.Random(12)
+    alphabet = "0123456789.eE+- a\t"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 7))) for _ in range(600)]
+    texts += [f"{rng.randint(1900, 2020)}{rng.randint(0, 13):02d}{rng.randint(0, 32):02d}" for _ in range(300)]
+    number = re.compile(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?")
+
+    def py_number(s):
+        return float(s) if number.fullmatch(s) else None
+
+    def py_date(s):
+        if not re.fullmatch(r"[0-9]{8}", s):
+            return None
+        try:
+            return dt.date(int(s[:4]), int(s[4:6]), int(s[6:]))
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select("s", read_number("s").alias("n"), parse_ymd("s").alias("d")).collect()
+    for r in got:
+        assert r.n == py_number(r.s), r.s
+        assert r.d == py_date(r.s), r.s
