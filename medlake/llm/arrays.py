@@ -77,8 +77,13 @@ def running(values: np.ndarray, which: int = 0) -> np.ndarray:
     return total
 
 
+def byte_values(data: np.ndarray, which: int = 0) -> np.ndarray:
+    """One fixed 64-bit value for each byte."""
+    return _byte_values[which][data]
+
+
 def running_bytes(data: np.ndarray, which: int = 0) -> np.ndarray:
-    return running(_byte_values[which][data], which)
+    return running(byte_values(data, which), which)
 
 
 def span_hash(total: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: int = 0) -> np.ndarray:

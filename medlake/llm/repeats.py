@@ -11,7 +11,7 @@ around it are repeated; that settles the inside of plain copies at once.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlake.llm import arrays
@@ -66,15 +66,26 @@ def anchors(values: np.ndarray, first: np.ndarray, length: int, gram: int) -> tu
 
 def repeated_anchors(found: DataFrame) -> DataFrame:
     """Of anchors (doc_id, text_key, unit, gram, around), those whose gram
-    occurs twice. `singly` is false where all surroundings of the gram agree:
-    then all windows around it are repeated and none needs a look."""
+    occurs twice, with its count `n` and its `first` place. `singly` is false
+    where all surroundings of the gram agree: then all windows around it are
+    repeated and none needs a look."""
     grams = (
         found.groupBy("gram")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("around").alias("low"),
+            F.max("around").alias("high"),
+            F.min(place("unit")).alias("first"),
+        )
         .where("n > 1")
-        .select("gram", (F.col("low") != F.col("high")).alias("singly"))
+        .select("gram", "n", "first", (F.col("low") != F.col("high")).alias("singly"))
     )
-    return found.join(grams, "gram").select("doc_id", "text_key", "unit", "gram", "singly")
+    return found.join(grams, "gram").drop("around")
+
+
+def place(unit: str) -> Column:
+    """Where something stands in the corpus, ordered by document and position."""
+    return F.struct("doc_id", "text_key", F.col(unit).alias("unit"))
 
 
 def per_document(rows: DataFrame, *columns: str) -> DataFrame:
@@ -97,3 +108,12 @@ def covered(first: np.ndarray, doc: np.ndarray, low: np.ndarray, high: np.ndarra
     np.add.at(change, begin, 1)
     np.add.at(change, end, -1)
     return np.cumsum(change)[:-1] > 0
+
+
+def windows_of(
+    grams: np.ndarray, minima: np.ndarray, at: np.ndarray, length: int, gram: int
+) -> np.ndarray:
+    """Starts of the windows whose smallest gram is that of an anchor in `at`."""
+    chosen = np.full(len(grams), ~np.uint64(0))
+    chosen[at] = grams[at]
+    return np.flatnonzero((arrays.sliding_min(chosen, length - gram + 1) == minima) & (minima > 0))

@@ -60,11 +60,8 @@ def _extended(batch: pa.RecordBatch, length: int, gram: int) -> Iterator[pa.Reco
         grams, minima = repeats.window_minima(words, first, length, gram)
         seeds = found.slice(a, b - a)
         doc = np.repeat(np.arange(b - a), np.asarray(seeds.value_lengths()))
-        marked = np.zeros(len(grams) + 1, bool)
-        marked[first[doc] + np.asarray(seeds.flatten().field("unit"))] = True
-        # a window belongs to a seed if its minimum is the seed's gram
-        chosen = np.where(marked[:-1], grams, ~np.uint64(0))
-        at = np.flatnonzero((arrays.sliding_min(chosen, length - gram + 1) == minima) & (minima > 0))
+        seed = first[doc] + np.asarray(seeds.flatten().field("unit"))
+        at = repeats.windows_of(grams, minima, seed, length, gram)
         doc = np.searchsorted(first, at, side="right") - 1
         rows = pa.array(doc + a)
         window = arrays.span_hash(arrays.running(words, 1), at, at + length, 1)
