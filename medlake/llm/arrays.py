@@ -117,3 +117,27 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
         out = np.minimum(out[:-step], out[step:])
         have += step
     return out
+
+
+def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, separator: int) -> list[bytes]:
+    """Each document's spans joined by a one-byte separator; `first` holds the
+    first span of every document with the total at the end."""
+    at = np.concatenate([[0], np.cumsum(ends - starts + 1)])
+    inside = np.ones(at[-1], bool)
+    inside[at[1:] - 1] = False
+    change = np.zeros(len(data) + 1, np.int32)
+    np.add.at(change, starts, 1)
+    np.add.at(change, ends, -1)
+    out = np.full(at[-1], separator, np.uint8)
+    out[inside] = data[np.cumsum(change[:-1]) > 0]
+    whole, bounds = out.tobytes(), at[first]
+    return [whole[a : max(a, b - 1)] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the lines between newlines (an empty text is one empty
+    line), and the first line of every document with the total at the end."""
+    newlines = np.flatnonzero(data == 0x0A)
+    starts = np.sort(np.concatenate([offsets[:-1], newlines + 1]))
+    ends = np.sort(np.concatenate([newlines, offsets[1:]]))
+    return starts, ends, np.searchsorted(newlines, offsets) + np.arange(len(offsets))

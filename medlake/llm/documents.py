@@ -24,6 +24,21 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].alias("doc_id"), F.hash(text).alias("text_key"), text.alias("text"))
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """As `keyed`, with all other columns carried along in the struct `rest`."""
+    text = F.coalesce(docs["text"], F.lit(""))
+    rest = F.struct(*(docs[f"`{c}`"] for c in docs.columns if c != "text"))
+    return docs.select(docs["doc_id"].alias("doc_id"), F.hash(text).alias("text_key"), text.alias("text"), rest.alias("rest"))
+
+
+def restored(docs: DataFrame, changed: DataFrame, *extra: str) -> DataFrame:
+    """The columns of `docs` with the text (and its length, if there) of
+    `changed`, then the extra columns, which replace columns of the same name."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    columns = [new.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns if c not in extra]
+    return changed.select(*columns, *extra)
+
+
 def same_document(a: DataFrame, b: DataFrame) -> Column:
     return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_key"] == b["text_key"])
 

@@ -85,7 +85,8 @@ def _without(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
         sizes = np.asarray(ranges.value_lengths().fill_null(0))
         low, high = (np.asarray(ranges.flatten().field(x)) for x in ("low", "high"))
         gone = repeats.covered(first, np.repeat(np.arange(b - a), sizes), low, high, length)
-        texts = list(kept_words(part, starts[~gone], ends[~gone], first, gone))
+        kept = np.concatenate([[0], np.cumsum(~gone)])[first]
+        texts = arrays.joined(part, starts[~gone], ends[~gone], kept, 0x20)
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[first])
         yield pa.record_batch(
             [
@@ -98,25 +99,6 @@ def _without(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
         )
 
 
-def kept_words(
-    part: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, gone: np.ndarray
-) -> Iterator[bytes]:
-    """Each document's kept words joined by one space."""
-    sizes = ends - starts + 1
-    out_at = np.concatenate([[0], np.cumsum(sizes)])
-    out = np.full(out_at[-1], 0x20, np.uint8)
-    change = np.zeros(len(part) + 1, np.int8)
-    change[starts] += 1
-    change[ends] -= 1
-    inside = np.ones(out_at[-1], bool)
-    inside[out_at[1:] - 1] = False
-    out[inside] = part[np.cumsum(change[:-1], dtype=np.int8) > 0]
-    kept_before = np.concatenate([[0], np.cumsum(~gone)])[first]
-    whole, bounds = out.tobytes(), out_at[kept_before]
-    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-        yield whole[a : max(a, b - 1)]
-
-
 def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, gram: int = 0) -> DataFrame:
     """Drop every word covered by a `length`-word window found more than once.
 
