@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -44,7 +45,7 @@ def same_document(a: DataFrame, b: DataFrame) -> Column:
 
 
 def over_batches(
-    frame: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
+    frame: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
     """Apply `work` to every Arrow batch of the frame."""
 
@@ -54,3 +55,8 @@ def over_batches(
                 yield from work(batch)
 
     return frame.mapInArrow(run, schema)
+
+
+def fields(frame: DataFrame, kept: str, added: str) -> StructType:
+    """A schema of columns of the frame and new ones given as DDL."""
+    return StructType([*(frame.schema[c] for c in kept.split()), *StructType.fromDDL(added)])

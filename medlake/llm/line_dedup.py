@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.llm import arrays
-from medlake.llm.documents import over_batches, read, restored, same_document, whole_rows
+from medlake.llm.documents import fields, over_batches, read, restored, same_document, whole_rows
 from medlake.session import work_dir
 
 MIN_DOCUMENTS = 10
@@ -128,23 +128,17 @@ def remove_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, b
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "line-runs")
     texts = whole_rows(docs)
-    key = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key int"
-    over_batches(
-        texts.drop("rest"),
-        lambda b: _lines(b, batches),
-        f"{key}, line long, key_a long, key_b long, new boolean, part int",
-    ).write.partitionBy("part").parquet(f"{folder}/lines")
-    lines = spark.read.schema(
-        f"{key}, line long, key_a long, key_b long, new boolean, part int"
-    ).parquet(f"{folder}/lines")
+    schema = fields(texts, "doc_id text_key", "line long, key_a long, key_b long, new boolean, part int")
+    found = over_batches(texts.drop("rest"), lambda b: _lines(b, batches), schema)
+    found.write.partitionBy("part").parquet(f"{folder}/lines")
+    lines = spark.read.schema(schema).parquet(f"{folder}/lines")
     runs = LineRuns(spark, f"{folder}/runs")
     for part in range(batches):
         runs.add(lines.where(F.col("part") == part))
     frequent = lines.join(runs.counts().where(F.col("documents") >= min_documents), ["key_a", "key_b"], "left_semi")
     found = frequent.groupBy("doc_id", "text_key").agg(F.collect_list("line").alias("found"))
     joined = texts.join(found, same_document(texts, found), "left").select("rest", texts["text"], "found")
-    rest = texts.schema["rest"].dataType.simpleString()
-    cleaned = over_batches(joined, _without, f"rest {rest}, text string, n_lines long, n_dropped long")
+    cleaned = over_batches(joined, _without, fields(joined, "rest text", "n_lines long, n_dropped long"))
     return restored(docs, cleaned, "n_lines", "n_dropped")
 
 

@@ -21,11 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.llm import arrays, repeats
-from medlake.llm.documents import keyed, over_batches, read
+from medlake.llm.documents import fields, keyed, over_batches, read
 
 PASSAGE_WORDS = 35
-_ANCHOR = "doc_id {id}, text_key int, unit int, gram long, around long"
-_WINDOW = "doc_id {id}, text_key int, unit int, gram long, window long"
 
 
 def _sliced(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -111,8 +109,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, gram:
     """
     gram = gram or max(1, length * 2 // 3)
     texts = keyed(docs)
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    seeds = over_batches(texts, lambda b: _seeds(b, length, gram), _ANCHOR.format(id=kind))
+    seeds = over_batches(texts, lambda b: _seeds(b, length, gram), fields(texts, "doc_id text_key", "unit int, gram long, around long"))
     shared = repeats.repeated_anchors(seeds)
     reach = length - gram
     whole = shared.where("not singly").select(
@@ -121,7 +118,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, gram:
     windows = over_batches(
         repeats.with_found(texts, repeats.per_document(shared.where("singly"), "unit"), "inner"),
         lambda b: _extended(b, length, gram),
-        _WINDOW.format(id=kind),
+        fields(texts, "doc_id text_key", "unit int, gram long, window long"),
     )
     twice = windows.groupBy("gram", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     matched = windows.join(twice, ["gram", "window"], "left_semi").select(
@@ -131,7 +128,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, gram:
     return over_batches(
         repeats.with_found(texts, found, "left"),
         lambda b: _without(b, length),
-        f"doc_id {kind}, n_words long, n_removed long, text string",
+        fields(texts, "doc_id", "n_words long, n_removed long, text string"),
     )
 
 

@@ -22,9 +22,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from medlake.llm import arrays, repeats
-from medlake.llm.documents import keyed, over_batches, read
+from medlake.llm.documents import fields, keyed, over_batches, read
 
 REPEAT_BYTES = 200
 HOT_ANCHOR = 4096
@@ -219,8 +220,11 @@ def remove_repeated_bytes(
     """
     gram = max(1, length // 3)
     texts = keyed(docs)
-    key = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key int"
-    found = over_batches(texts, lambda b: _anchored(b, length, gram), f"{key}, unit long, gram long, around long")
+
+    def schema(columns: str) -> StructType:
+        return fields(texts, "doc_id text_key", columns)
+
+    found = over_batches(texts, lambda b: _anchored(b, length, gram), schema("unit long, gram long, around long"))
     shared = repeats.repeated_anchors(found)
     later = F.lit(True) if not keep_first else repeats.place("unit") != F.col("first")
     whole = shared.where(~F.col("singly") & later).select(
@@ -233,17 +237,17 @@ def remove_repeated_bytes(
     passages = over_batches(
         around(shared.where(F.col("singly") & (F.col("n") <= hot_anchor))),
         lambda b: _passages(b, length, gram),
-        f"{key}, unit long, gram long, passage binary",
+        schema("unit long, gram long, passage binary"),
     )
     matched = (
         passages.repartition("gram")
         .sortWithinPartitions("gram", "doc_id", "text_key", "unit")
-        .mapInArrow(lambda it: _by_anchor(it, length, keep_first), f"{key}, low long, high long")
+        .mapInArrow(lambda it: _by_anchor(it, length, keep_first), schema("low long, high long"))
     )
     windows = over_batches(
         around(shared.where(F.col("singly") & (F.col("n") > hot_anchor))),
         lambda b: _single_windows(b, length, gram),
-        f"{key}, unit long, gram long, window long",
+        schema("unit long, gram long, window long"),
     )
     twice = (
         windows.groupBy("gram", "window")
@@ -256,9 +260,7 @@ def remove_repeated_bytes(
     return over_batches(
         repeats.with_found(texts, ranges, "left"),
         lambda b: _without(b, length),
-        "doc_id {}, n_bytes long, n_removed long, n_spans long, kept binary".format(
-            texts.schema["doc_id"].dataType.simpleString()
-        ),
+        fields(texts, "doc_id", "n_bytes long, n_removed long, n_spans long, kept binary"),
     )
 
 
