@@ -8,11 +8,12 @@ label of its left neighbours and every left node the smallest label of its
 right neighbours. Labels start as the node's own id, so a component ends
 labelled by its smallest id.
 
-Every round is two joins and two `min` aggregations with partial
-aggregation, so a hub node is collapsed map-side. The labels are
-checkpointed each round (to the session's checkpoint directory) to keep the
-lineage short and to survive lost executors; one count per round detects
-convergence.
+After that step every node takes its label's own label, which doubles the
+distance labels travel, so long chains settle in few rounds.
+
+Aggregations are partial first, so a hub node is collapsed map-side. The
+labels are checkpointed each round (to the session's checkpoint directory) to
+keep the lineage short and to survive lost executors.
 """
 
 from __future__ import annotations
@@ -20,25 +21,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """(left, component): the smallest left id in the left node's component."""
     e = edges.select(F.col(left).alias("_l"), F.col(right).alias("_r")).distinct().checkpoint()
-    labels = e.select("_l").distinct().withColumn("_lab", F.col("_l")).checkpoint()
-    for _ in range(max_rounds):
+    labels = e.select("_l").distinct().withColumn("_lab", F.col("_l"))
+    moved = True
+    while moved:
         right_labels = e.join(labels, "_l").groupBy("_r").agg(F.min("_lab").alias("_rlab"))
         offers = e.join(right_labels, "_r").groupBy("_l").agg(F.min("_rlab").alias("_cand"))
-        updated = labels.join(offers, "_l", "left").select(
-            "_l",
-            F.least("_lab", F.coalesce("_cand", "_lab")).alias("_lab"),
-            (F.col("_cand") < F.col("_lab")).alias("_moved"),
-        ).checkpoint()
-        moved = updated.filter("_moved").count()
+        # the node's own right neighbours always offer its label or a smaller one
+        offered = labels.join(offers, "_l").select("_l", F.col("_lab").alias("_old"), F.col("_cand").alias("_lab"))
+        parents = offers.select(F.col("_l").alias("_lab"), F.col("_cand").alias("_up"))
+        updated = offered.join(parents, "_lab").select("_l", F.col("_up").alias("_lab"), "_old").checkpoint()
+        moved = not updated.where("_lab < _old").isEmpty()
         labels = updated.select("_l", "_lab")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("_l").alias(left), F.col("_lab").alias("component"))
