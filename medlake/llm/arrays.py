@@ -91,13 +91,16 @@ def span_hash(total: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: in
     return mix((total[ends] - total[starts]) * powers(len(total), which)[1][starts] + (ends - starts).astype(np.uint64))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without ASCII white space), and the
-    first word of every document with the total at the end."""
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = _WORD_BYTE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs without ASCII white space, or of the
+    bytes that `in_word` marks), and the first word of every document with the
+    total at the end."""
     if not len(data):
         z = np.zeros(0, np.int64)
         return z, z, np.zeros(len(offsets), np.int64)
-    word = _WORD_BYTE[data]
+    word = in_word[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     edge[1:-1] |= ~word[:-1] | ~word[1:]
