@@ -26,7 +26,9 @@ SAMPLE_ROWS = 3000
 SAMPLE_CHARACTERS = 20_000
 #: Words kept as features, those that tell most about the label.
 VOCABULARY = 4000
-LEAST_DOCUMENTS = 3
+#: Log ratio of a word's share in both classes, times the root of its documents.
+LEAST_EVIDENCE = 7
+RIDGE = 0.02
 STEPS = 300
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -79,7 +81,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     seen = np.stack([np.bincount(pair[toxic == t] // len(texts), minlength=len(known_words)) for t in (False, True)])
     share = (seen + 0.5) / (np.bincount(label, minlength=2)[:, None] + 1)
     tells = np.abs(np.log(share[1] / share[0])) * np.sqrt(seen.sum(0))
-    tells[seen.sum(0) < LEAST_DOCUMENTS] = 0
+    tells[tells < LEAST_EVIDENCE] = 0
     chosen = np.sort(np.argsort(-tells, kind="stable")[: min(VOCABULARY, int((tells > 0).sum()))])
     place = np.full(len(known_words), -1)
     place[chosen] = np.arange(len(chosen))
@@ -96,9 +98,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
         quiet = np.bincount(owner, _harmless(z), minlength=len(texts))
         chance = np.clip(-np.expm1(quiet), 1e-9, 1)
         pull = np.where(label == 1, -np.exp(quiet) / chance, 1.0) * importance
-        by_sentence = pull[owner] / (1 + np.exp(-z))
+        by_sentence = pull[owner] * -np.expm1(_harmless(z))
         slope = np.append(np.bincount(feature, by_sentence[sentence], minlength=len(chosen)), by_sentence.sum())
-        slope += np.append(2e-5 * w[:-1], 0)
+        slope += np.append(RIDGE / len(texts) * w[:-1], 0)
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         w -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
     return ToxicityModel(known_words[chosen], w[:-1], float(w[-1]))
