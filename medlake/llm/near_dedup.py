@@ -210,6 +210,13 @@ def near_duplicate_groups(
     )
 
 
+def without_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """The rows of `docs` that lead their near-duplicate group, columns unchanged."""
+    leaders = near_duplicate_groups(docs, percent).where("kept").select("doc_id", "text_key").distinct()
+    same_text = F.hash(F.coalesce(docs["text"], F.lit(""))) == leaders["text_key"]
+    return docs.join(leaders, docs["doc_id"].eqNullSafe(leaders["doc_id"]) & same_text, "left_semi")
+
+
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its near-duplicate group and whether it is the one to keep."""
     return near_duplicate_groups(read(spark, data_dir, "documents")).drop("text_key")
