@@ -9,8 +9,9 @@ anchor's partition, where a suffix array over them, ordered by the first
 equal one: the longest-previous-factor test for this length. An earlier equal
 suffix marks a later copy; a later one marks the copy that comes first.
 
-An anchor found in more than HOT_ANCHOR places would fill a task, so its
-windows are counted by hash instead, which Spark combines before the shuffle.
+The places of an anchor that would fill a task are dealt out to several suffix
+arrays. Each settles its own copies and reports the first of every string; only
+these few are then compared across the arrays, by hash.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from medlake.llm import arrays, repeats
 from medlake.llm.documents import fields, keyed, over_batches, read
+from medlake.session import work_dir
 
 REPEAT_BYTES = 200
 HOT_ANCHOR = 4096
@@ -52,46 +54,38 @@ def _anchored(batch: pa.RecordBatch, length: int, gram: int) -> Iterator[pa.Reco
         yield _rows(batch, doc + a, unit=at - first[doc], gram=grams.view(np.int64), around=around.view(np.int64))
 
 
-def _windows(batch: pa.RecordBatch, length: int, gram: int) -> Iterator[tuple]:
-    """Per slice: row range, bytes, document starts, and the windows (start,
-    document, smallest gram) that belong to the anchors found in them."""
+def _passages(batch: pa.RecordBatch, length: int, gram: int) -> Iterator[pa.RecordBatch]:
+    """The windows that belong to the anchors found in each document, as the
+    bytes of runs of neighbouring windows with one smallest gram."""
     found = batch["found"]
     for a, b, part, first in _sliced(batch):
         grams, minima = repeats.window_minima(arrays.byte_values(part), first, length, gram)
         anchors = found.slice(a, b - a)
         doc = np.repeat(np.arange(b - a), np.asarray(anchors.value_lengths()))
-        seed = first[doc] + np.asarray(anchors.flatten().field("unit"))
+        seed, shares = (np.asarray(anchors.flatten().field(c)) for c in ("unit", "shares"))
+        seed = first[doc] + seed
         at = repeats.windows_of(grams, minima, seed, length, gram)
-        yield a, part, first, at, np.searchsorted(first, at, side="right") - 1, minima[at]
-
-
-def _passages(batch: pa.RecordBatch, length: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """Runs of neighbouring windows with one smallest gram, as their bytes."""
-    for a, part, first, at, doc, grams in _windows(batch, length, gram):
         if not len(at):
             continue
-        new = np.concatenate([[True], (np.diff(at) != 1) | (np.diff(doc) != 0) | (grams[1:] != grams[:-1])])
+        doc, smallest = np.searchsorted(first, at, side="right") - 1, minima[at]
+        new = np.concatenate([[True], (np.diff(at) != 1) | (np.diff(doc) != 0) | (smallest[1:] != smallest[:-1])])
         begins = np.flatnonzero(new)
         steps = np.arange(len(at)) - np.repeat(begins, np.diff(np.append(begins, len(at))))
         begins = np.flatnonzero(steps % _RUN == 0)  # an endless repetition comes in pieces
         lasts = np.append(begins[1:], len(at)) - 1
         whole = part.tobytes()
         texts = [whole[i : j + length] for i, j in zip(at[begins], at[lasts], strict=True)]
+        order = np.argsort(grams[seed])
         yield _rows(
             batch,
             doc[begins] + a,
             unit=at[begins] - first[doc[begins]],
-            gram=grams[begins].view(np.int64),
+            gram=smallest[begins].view(np.int64),
+            shares=shares[order][np.searchsorted(grams[seed][order], smallest[begins])],
             passage=pa.array(texts, pa.binary()),
         )
 
 
-def _single_windows(batch: pa.RecordBatch, length: int, gram: int) -> Iterator[pa.RecordBatch]:
-    for a, part, first, at, doc, grams in _windows(batch, length, gram):
-        window = arrays.span_hash(arrays.running_bytes(part, 1), at, at + length, 1)
-        yield _rows(batch, doc + a, unit=at - first[doc], gram=grams.view(np.int64), window=window.view(np.int64))
-
-
 def suffix_order(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions in the order of their next `length` bytes, ties by position,
     and the rank of each (equal for equal strings). By prefix doubling; the
@@ -131,31 +125,44 @@ def repeated_starts(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np
     return earlier, later
 
 
-def _matched(table: pa.Table, length: int, keep_first: bool) -> pa.RecordBatch:
-    """Ranges of repeated window starts in passages of complete anchor groups."""
+def _matched(table: pa.Table, length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
+    """Ranges of repeated window starts in passages of complete groups. Of an
+    anchor with several groups, the first window of each kind in this group
+    comes by itself, with its hash, to be compared with other groups."""
     data, offsets = arrays.text_buffer(table["passage"])
     earlier, later = repeated_starts(data, offsets[1:], length)
-    gone = earlier if keep_first else earlier | later
+    row = np.repeat(np.arange(len(table)), np.diff(offsets))
+    starts = np.arange(len(data)) <= offsets[1:][row] - length
+    shared = (np.asarray(table["shares"]) > 1)[row]
+    gone = earlier | (later & ~shared & (not keep_first))
+    unit = np.asarray(table["unit"]) - offsets[:-1]
+    doc_id, text_key, gram = (table[c].combine_chunks() for c in ("doc_id", "text_key", "gram"))
+
+    def rows(low: np.ndarray, high: np.ndarray, window: pa.Array, again: np.ndarray) -> pa.RecordBatch:
+        at = pa.array(row[low])
+        places = [doc_id.take(at), text_key.take(at), low + unit[row[low]], high + unit[row[low]]]
+        return pa.record_batch([*places, gram.take(at), window, again], _MATCHED)
+
     edge = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
-    low, high = edge[::2], edge[1::2] - 1  # a passage's last bytes start no window, so no run joins two
-    row = np.searchsorted(offsets, low, side="right") - 1
-    unit = np.asarray(table["unit"])[row] - offsets[row]
-    table = table.combine_chunks()
-    rows = pa.array(row)
-    return pa.record_batch(
-        [table["doc_id"].take(rows).combine_chunks(), table["text_key"].take(rows).combine_chunks(), low + unit, high + unit],
-        ["doc_id", "text_key", "low", "high"],
-    )
+    low = edge[::2]  # a passage's last bytes start no window, so no run joins two
+    yield rows(low, edge[1::2] - 1, pa.nulls(len(low), pa.int64()), np.ones(len(low), bool))
+    ones = np.flatnonzero(starts & shared & ~earlier)
+    window = arrays.span_hash(arrays.running_bytes(data, 1), ones, ones + length, 1)
+    yield rows(ones, ones, pa.array(window.view(np.int64)), later[ones])
+
+
+_MATCHED = ["doc_id", "text_key", "low", "high", "gram", "window", "again"]
 
 
 def _by_anchor(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
-    """Suffix arrays over as many whole anchor groups as fit, from rows sorted by anchor."""
+    """Suffix arrays over as many whole groups as fit, from rows sorted by anchor and share."""
     limit = (1 << _BITS) - 1
     waiting: list[pa.RecordBatch] = []
 
     def done(table: pa.Table, last: bool) -> tuple[list[pa.RecordBatch], pa.Table]:
-        gram = np.asarray(table["gram"])
-        ends = np.append(np.flatnonzero(gram[1:] != gram[:-1]) + 1, len(gram)) if len(gram) else np.zeros(0, int)
+        gram, share = np.asarray(table["gram"]), np.asarray(table["share"])
+        new = (gram[1:] != gram[:-1]) | (share[1:] != share[:-1])
+        ends = np.append(np.flatnonzero(new) + 1, len(gram)) if len(gram) else np.zeros(0, int)
         ends = ends if last else ends[:-1]
         size = np.cumsum(np.asarray(pc.binary_length(table["passage"]), np.int64))
         out, begin = [], 0
@@ -163,7 +170,7 @@ def _by_anchor(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool)
             before = size[begin - 1] if begin else 0
             fit = ends[(ends > begin) & (size[ends - 1] - before <= limit)]
             end = int(fit[-1]) if len(fit) else int(ends[ends > begin][0])
-            out.append(_matched(table.slice(begin, end - begin), length, keep_first))
+            out.extend(_matched(table.slice(begin, end - begin), length, keep_first))
             begin = end
         return out, table.slice(begin)
 
@@ -231,32 +238,34 @@ def remove_repeated_bytes(
         "doc_id", "text_key", (F.col("unit") - (length - gram)).alias("low"), F.col("unit").alias("high")
     )
 
-    def around(anchors: DataFrame) -> DataFrame:
-        return repeats.with_found(texts, repeats.per_document(anchors, "unit"), "inner")
-
+    single = shared.where("singly").withColumn("shares", F.ceil(F.col("n") / hot_anchor))
     passages = over_batches(
-        around(shared.where(F.col("singly") & (F.col("n") <= hot_anchor))),
+        repeats.with_found(texts, repeats.per_document(single, "unit", "shares"), "inner"),
         lambda b: _passages(b, length, gram),
-        schema("unit long, gram long, passage binary"),
-    )
-    matched = (
-        passages.repartition("gram")
-        .sortWithinPartitions("gram", "doc_id", "text_key", "unit")
-        .mapInArrow(lambda it: _by_anchor(it, length, keep_first), schema("low long, high long"))
-    )
-    windows = over_batches(
-        around(shared.where(F.col("singly") & (F.col("n") > hot_anchor))),
-        lambda b: _single_windows(b, length, gram),
-        schema("unit long, gram long, window long"),
+        schema("unit long, gram long, shares long, passage binary"),
+    ).withColumn("share", F.expr("pmod(xxhash64(doc_id, text_key), shares)"))
+    settled = (
+        passages.repartition("gram", "share")
+        .sortWithinPartitions("gram", "share", "doc_id", "text_key", "unit")
+        .mapInArrow(
+            lambda it: _by_anchor(it, length, keep_first),
+            schema("low long, high long, gram long, window long, again boolean"),
+        )
     )
-    twice = (
-        windows.groupBy("gram", "window")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(repeats.place("unit")).alias("first"))
-        .where("n > 1")
+    folder = work_dir(docs.sparkSession, "repeated-bytes")
+    settled.write.parquet(folder)
+    matched = docs.sparkSession.read.parquet(folder)
+    ones = matched.where("window is not null").withColumn("unit", F.col("low"))
+    kinds = ones.groupBy("gram", "window").agg(F.count(F.lit(1)).alias("n"), F.min(repeats.place("unit")).alias("first"))
+    repeated = later if keep_first else F.col("again") | (F.col("n") > 1)
+    across = ones.join(kinds, ["gram", "window"]).where(repeated)
+    ranges = repeats.per_document(
+        whole.unionByName(matched.where("window is null").select("doc_id", "text_key", "low", "high")).unionByName(
+            across.select("doc_id", "text_key", "low", "high")
+        ),
+        "low",
+        "high",
     )
-    hot = windows.join(twice, ["gram", "window"]).where(later)
-    hot = hot.select("doc_id", "text_key", F.col("unit").alias("low"), F.col("unit").alias("high"))
-    ranges = repeats.per_document(whole.unionByName(matched).unionByName(hot), "low", "high")
     return over_batches(
         repeats.with_found(texts, ranges, "left"),
         lambda b: _without(b, length),
