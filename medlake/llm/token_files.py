@@ -7,8 +7,8 @@ format; its record batches hold two fixed-size-list columns, `ids` and `mask`
 its number without copying. Beside it lies an index of its documents. One file
 comes from one range of doc_ids; a manifest lists the files in order.
 
-A text's words are encoded apart from each other, each distinct one once for a
-slice of texts, which gives the ids of the whole text for tokenizers that never
+A text's words are encoded apart from each other, and a process remembers the
+ids of words that it has met, which gives the ids of the whole text for tokenizers that never
 join ids across white space.
 """
 
@@ -18,7 +18,7 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -37,44 +37,74 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE = 1024
 BATCH_ROWS = 512
-REMEMBERED = 400_000
+#: Words whose ids a process keeps for its next texts (about 20 bytes each).
+REMEMBERED = 4_000_000
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
 
 
-@cache
-def _tokenizer(content: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the words that this process has encoded with it."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(content), {}
+class WordEncoder:
+    """Ids of words by their hash, kept from one slice of texts to the next."""
+
+    def __init__(self, tokenizer: str, kind: np.dtype) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.model, self.kind = Tokenizer.from_str(tokenizer), kind
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.begins = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, self.kind)
+
+    def learn(self, hashes: np.ndarray, words: Callable[[np.ndarray], list[str]]) -> None:
+        """Encode those of the distinct, sorted hashes that aren't known yet."""
+        if len(self.hashes) > REMEMBERED:
+            self.forget()
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.append(self.hashes, np.uint64(0))[at] == hashes
+        known &= at < len(self.hashes)
+        fresh = np.flatnonzero(~known)
+        ids, sizes = [self.ids], []
+        for i in range(0, len(fresh), 10_000):
+            found = [e.ids for e in self.model.encode_batch_fast(words(fresh[i : i + 10_000]), add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.array([x for f in found for x in f], self.kind))
+        sizes = np.array(sizes, np.int64)
+        begins = len(self.ids) + np.cumsum(sizes) - sizes
+        at = at[fresh]
+        self.hashes = np.insert(self.hashes, at, hashes[fresh])
+        self.begins, self.sizes = np.insert(self.begins, at, begins), np.insert(self.sizes, at, sizes)
+        self.ids = np.concatenate(ids)
+
+
+_encoder = cache(WordEncoder)
 
 
 def _encoded(texts: pa.Array, tokenizer: str, end_id: int, kind: np.dtype) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Per slice of texts: row range, ids, and how many each text has."""
-    model, known = _tokenizer(tokenizer)
+    encoder = _encoder(tokenizer, kind)
     data, offsets = arrays.text_buffer(texts)
     for a, b in arrays.slices(offsets):
         part = data[offsets[a] : offsets[b]]
         starts, ends, first = arrays.word_spans(part, offsets[a : b + 1] - offsets[a])
         hashes = arrays.span_hash(arrays.running_bytes(part), starts, ends)
-        _, one, code = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct, one, code = np.unique(hashes, return_index=True, return_inverse=True)
         whole = part.tobytes()
-        words = [whole[i:j].decode() for i, j in zip(starts[one].tolist(), ends[one].tolist(), strict=True)]
-        if len(known) > REMEMBERED:
-            known.clear()
-        fresh = [w for w in words if w not in known]
-        for i in range(0, len(fresh), 10_000):
-            some = fresh[i : i + 10_000]
-            for word, found in zip(some, model.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, kind).tobytes()
-        found = [known[w] for w in words] + [np.array([end_id], kind).tobytes()]
-        ids = np.frombuffer(b"".join(found), kind)
-        sizes = np.array([len(x) for x in found]) // kind.itemsize
-        code = np.insert(code, first[1:], len(words))  # the end id closes every text
+
+        def words(chosen: np.ndarray, one=one, whole=whole, starts=starts, ends=ends) -> list[str]:
+            spans = zip(starts[one[chosen]].tolist(), ends[one[chosen]].tolist(), strict=True)
+            return [whole[i:j].decode() for i, j in spans]
+
+        encoder.learn(distinct, words)
+        at = np.searchsorted(encoder.hashes, distinct)
+        # the end id closes every text, as one more word
+        begins = np.append(encoder.begins[at], len(encoder.ids))
+        sizes = np.append(encoder.sizes[at], 1)
+        ids = np.append(encoder.ids, kind.type(end_id))
+        code = np.insert(code, first[1:], len(distinct))
         here = sizes[code]
-        at = np.repeat((np.cumsum(sizes) - sizes)[code] - (np.cumsum(here) - here), here)
+        at = np.repeat(begins[code] - (np.cumsum(here) - here), here)
         totals = np.concatenate([[0], np.cumsum(here)])[first + np.arange(len(first))]
         yield a, b, ids[at + np.arange(len(at))], np.diff(totals)
 
