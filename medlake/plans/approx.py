@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.plans.reports import _claims, _prescriptions
+from medlake.plans.silver import read_claim_frames, unify_claims
 
 # log2 of the HLL sketch's register count: relative standard error about 0.8%.
 HLL_LG_K = 14
@@ -68,6 +69,12 @@ def stratified_claim_sample(
     spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """About `fraction` of unified claim rows, drawn independently within each
-    claim type; the same seed over the same input gives the same sample."""
-    claims = _claims(spark, data_dir)
-    return claims.filter(F.rand(seed) < fraction)
+    claim type by its place in its file; the same seed over the same files gives
+    the same sample, however they are split into tasks."""
+    frames = {
+        kind: frame and frame.withColumn("_draw", F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"))
+        for kind, frame in read_claim_frames(spark, data_dir).items()
+    }
+    claims = unify_claims(frames, extra_columns=("_draw",))
+    # 53 bits of the row's hash make a number from 0 to 1
+    return claims.filter(F.shiftrightunsigned("_draw", 11) / F.lit(2.0**53) < fraction).drop("_draw")

@@ -33,7 +33,11 @@ POLYPHARMACY_PRODUCTS = 5
 def inpatient_stays(inpatient: DataFrame) -> DataFrame:
     """One row per inpatient claim (segment '1', latest version) with parsable
     dates and thru not before from: desynpuf_id, clm_id, prvdr_num, from_dt, thru_dt, payment."""
-    first_segments = inpatient.filter(F.col("segment") == "1")
+    # only these columns travel to the latest version
+    first_segments = inpatient.filter(F.col("segment") == "1").select(
+        "desynpuf_id", "clm_id", "segment", "prvdr_num", "clm_from_dt", "clm_thru_dt", "clm_pmt_amt",
+        "bronze_load_timestamp", "source_file",
+    )
     latest = latest_version(first_segments, ["clm_id", "segment"])
     stays = latest.select(
         "desynpuf_id", "clm_id", "prvdr_num",

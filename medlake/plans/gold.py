@@ -15,7 +15,7 @@ from the date instead of joined. Summaries aggregate each fact by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medlake.functions import date_key, is_blank, stable_key
@@ -76,10 +76,16 @@ def dim_provider(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
         F.count("*").alias("claim_rows")
     )
     return counts.select(
-        "prvdr_num", stable_key("provider", "prvdr_num").alias("provider_key"), "claim_rows"
+        "prvdr_num", provider_key("prvdr_num").alias("provider_key"), "claim_rows"
     )
 
 
+def provider_key(number: str) -> Column:
+    """Key of a provider number, NULL where it is blank. Every number on a claim
+    is in the dimension, so facts compute it instead of looking it up."""
+    return F.when(F.col(number).isNotNull() & ~is_blank(number), stable_key("provider", number))
+
+
 def dim_diagnosis(diagnoses: DataFrame) -> DataFrame:
     """One row per distinct diagnosis code (exact text) with its occurrences."""
     counts = diagnoses.groupBy("diagnosis_code").agg(F.count("*").alias("occurrences"))
@@ -124,14 +130,14 @@ def _current_keys(patients: DataFrame) -> DataFrame:
     return current_patients(patients).select("desynpuf_id", "patient_key")
 
 
-def fact_claims(claims: DataFrame, patients: DataFrame, providers: DataFrame) -> DataFrame:
+def fact_claims(claims: DataFrame, patients: DataFrame) -> DataFrame:
     """Every unified claim row with patient (current version), provider and date keys."""
     pk = _current_keys(patients)
     out = (
         claims.join(pk, "desynpuf_id", "left")
-        .join(providers.select("prvdr_num", "provider_key"), "prvdr_num", "left")
         .withColumns(
             {
+                "provider_key": provider_key("prvdr_num"),
                 "date_key": date_key("clm_from_dt"),
                 "patient_found": F.col("patient_key").isNotNull(),
             }
@@ -140,7 +146,7 @@ def fact_claims(claims: DataFrame, patients: DataFrame, providers: DataFrame) ->
     return out.select(*FACT_CLAIM_COLUMNS)
 
 
-def fact_claims_as_of(claims: DataFrame, patients: DataFrame, providers: DataFrame) -> DataFrame:
+def fact_claims_as_of(claims: DataFrame, patients: DataFrame) -> DataFrame:
     """Claims keyed to the patient version valid on the claim's start date.
 
     The lookup is an equi-join on `desynpuf_id` with the interval condition
@@ -168,9 +174,9 @@ def fact_claims_as_of(claims: DataFrame, patients: DataFrame, providers: DataFra
     )
     out = (
         claims.join(versions, cond, "left")
-        .join(providers.select("prvdr_num", "provider_key"), "prvdr_num", "left")
         .withColumns(
             {
+                "provider_key": provider_key("prvdr_num"),
                 "date_key": date_key("clm_from_dt"),
                 "patient_key": F.col("_vkey"),
                 "patient_found": F.col("_vkey").isNotNull(),
@@ -329,7 +335,7 @@ class Star:
 
     @property
     def fact_claims(self) -> DataFrame:
-        return self._get("fact_claims", lambda: fact_claims(self.claims, self.patients, self.providers))
+        return self._get("fact_claims", lambda: fact_claims(self.claims, self.patients))
 
     @property
     def fact_prescriptions(self) -> DataFrame:
@@ -368,7 +374,7 @@ def gold_fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_claims_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Star.from_dir(spark, data_dir)
-    return fact_claims_as_of(s.claims, s.patients, s.providers)
+    return fact_claims_as_of(s.claims, s.patients)
 
 
 def gold_fact_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:

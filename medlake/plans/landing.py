@@ -32,9 +32,8 @@ from medlake.sources.landing import (
     text,
 )
 
-# Files larger than this are profiled on their first PROFILE_ROWS decodable lines only.
+# Files larger than this draw a warning.
 LARGE_FILE_BYTES = 52_428_800
-PROFILE_ROWS = 10_000
 # Files smaller than this draw a warning.
 SMALL_FILE_BYTES = 1_000
 ID_COLUMN = "DESYNPUF_ID"
@@ -71,12 +70,10 @@ def header_check(listing: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def line_profile(
-    listing: DataFrame, lines: DataFrame, large_bytes: int = LARGE_FILE_BYTES, profile_rows: int = PROFILE_ROWS
-) -> DataFrame:
+def line_profile(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """Per listed file: data rows, undecodable rows, blank values per header column."""
     per_file = file_stats(listing.select("file_path", "data_type"), lines)
-    blanks = blank_counts(per_file, lines, large_bytes, profile_rows)
+    blanks = blank_counts(per_file, lines)
     return _with_null_counts(per_file, blanks).select(*PROFILE_COLUMNS)
 
 
@@ -87,14 +84,15 @@ PROFILE_COLUMNS = ["file_path", "row_count", "malformed_rows", "blank_id_rows",
 
 
 def file_stats(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per listed CSV file from a single aggregation over all lines:
-    data_type, size_bytes, row_count, malformed_rows and header names."""
-    stats = lines.groupBy("file_path").agg(
+    """One row per listed CSV file: data_type, size_bytes, row_count and
+    malformed_rows from one count over all lines, and the names of its first line."""
+    counts = lines.groupBy("file_path").agg(
         F.sum(F.octet_length("line") + 1).cast("long").alias("size_bytes"),
         F.count_if(F.col("line_no") > 1).alias("row_count"),
         F.count_if((F.col("line_no") > 1) & ~is_utf8("line")).alias("malformed_rows"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_header"),
     )
+    headers = lines.filter(F.col("line_no") == 1).groupBy("file_path").agg(F.max("line").alias("_header"))
+    stats = counts.join(headers, "file_path", "left")
     csv = files.filter(F.col("file_path").endswith(".csv")).select("file_path", "data_type")
     j = csv.join(stats, "file_path", "left")
     names = F.when(F.col("_header").isNull(), F.array().cast("array<string>")).otherwise(header_names(text("_header")))
@@ -112,42 +110,17 @@ def file_stats(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def blank_counts(
-    per_file: DataFrame, lines: DataFrame, large_bytes: int = LARGE_FILE_BYTES,
-    profile_rows: int = PROFILE_ROWS, any_large: bool = True,
-) -> DataFrame:
-    """Per file: blank values per header name (`null_counts`) and `blank_id_rows`,
-    from one pass over the decodable data lines. Files over `large_bytes` count
-    only their first `profile_rows` decodable data lines; that cut is computed
-    over a bounded prefix of those files, and skipped when `any_large` is False."""
-    meta = per_file.select(
-        "file_path", "size_bytes", "malformed_rows", F.size("names").alias("_n"),
-        (F.col("size_bytes") > large_bytes).alias("_large"),
-    )
-    data = lines.filter(F.col("line_no") > 1).join(F.broadcast(meta), "file_path")
-    data = data.filter(is_utf8("line"))
-    if any_large:
-        prefix = data.filter(F.col("_large") & (F.col("line_no") <= profile_rows + 1 + F.col("malformed_rows")))
-        cut = (
-            prefix.withColumn("_ord", F.row_number().over(Window.partitionBy("file_path").orderBy("line_no")))
-            .filter(F.col("_ord") <= profile_rows)
-            .groupBy("file_path").agg(F.max("line_no").alias("_cut"))
-        )
-        data = data.join(F.broadcast(cut), "file_path", "left").filter(
-            ~F.col("_large") | (F.col("line_no") <= F.col("_cut"))
-        )
+def blank_counts(per_file: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per file: blank values per header position, over all decodable data lines."""
+    data = lines.filter((F.col("line_no") > 1) & is_utf8("line"))
     fields = split_plain(text("line"))
     blanks = data.select(
         "file_path",
-        F.explode(
-            F.filter(
-                F.transform(F.slice(fields, 1, F.greatest("_n", F.lit(1))),
-                            lambda x, i: F.when(is_blank(x) & (i < F.col("_n")), i)),
-                lambda i: i.isNotNull(),
-            )
-        ).alias("_pos"),
+        F.explode(F.filter(F.transform(fields, lambda x, i: F.when(is_blank(x), i)), lambda i: i.isNotNull())).alias("_pos"),
     )
     per_pos = blanks.groupBy("file_path", "_pos").agg(F.count("*").alias("_cnt"))
+    names = per_file.select("file_path", F.size("names").alias("_n"))
+    per_pos = per_pos.join(names, "file_path").filter(F.col("_pos") < F.col("_n"))
     return per_pos.groupBy("file_path").agg(F.collect_list(F.struct("_pos", "_cnt")).alias("_blanks"))
 
 
@@ -323,8 +296,7 @@ class Landing:
         self.files = files
         self.lines = lines
         per_file = file_stats(files, lines).checkpoint()
-        any_large = per_file.filter(F.col("size_bytes") > LARGE_FILE_BYTES).limit(1).count() > 0
-        full = _with_null_counts(per_file, blank_counts(per_file, lines, any_large=any_large))
+        full = _with_null_counts(per_file, blank_counts(per_file, lines))
         self.per_file = per_file
         self.listing = per_file.select("file_path", "data_type", "size_bytes")
         self.checks = per_file.select(

@@ -10,7 +10,7 @@ executors recompute from written tables rather than from the landing zone.
 
 The new delivery is appended to the existing Bronze history (the history
 tables are read, never rewritten). A delivery that omits optional columns is
-aligned by name, the missing columns being NULL.
+aligned by name, the missing columns being NULL; new columns are kept.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from medlake.plans.silver import PARTITIONS, clean_beneficiaries, clean_prescrip
     normalize_procedures, unify_claims
 from medlake.session import work_dir
 from medlake.sources import bronze
-from medlake.sources.lake import write_table
+from medlake.sources.lake import read_loads, write_table
 
 class RefreshStopped(RuntimeError):
     """Raised when a refresh is asked to stop after a stage."""
@@ -60,16 +60,17 @@ def refresh(
     data_dir: str,
     root: str,
     load_time: dt.datetime = LOAD_TIME,
-    require_passed: bool = False,
+    require_passed: bool = True,
     stop_after: str | None = None,
 ) -> DataFrame:
     """Runs (or resumes) the refresh in `root`; returns the integrity check.
 
-    `require_passed=False` loads the valid files of every data type and
-    quarantines the rest; with True, a data type whose validation did not
-    pass contributes no new rows.
+    A data type whose validation did not pass contributes no new rows, unless
+    `require_passed=False`: then its valid files load and the rest go to
+    quarantine. A failed integrity check is not marked complete, so it runs
+    again on the next call.
     """
-    land = Landing.from_dir(spark, data_dir)
+    land = None if _done(spark, root, "bronze") else Landing.from_dir(spark, data_dir)
 
     # 1. validation report and per-type status
     if not _done(spark, root, "validate"):
@@ -79,7 +80,8 @@ def refresh(
     if stop_after == "validate":
         raise RefreshStopped("validate")
     status = spark.read.parquet(f"{root}/validation/status")
-    land.report = spark.read.schema(land.report.schema).parquet(f"{root}/validation/report")
+    if land:
+        land.report = spark.read.schema(land.report.schema).parquet(f"{root}/validation/report")
 
     # 2. Bronze: the new load of each data type beside the existing history
     if not _done(spark, root, "bronze"):
@@ -96,9 +98,7 @@ def refresh(
     for t in DATA_TYPES:
         history = bronze(spark, data_dir, t)
         try:
-            new = spark.read.parquet(f"{root}/bronze/{t}")
-            tables[t] = history.unionByName(new.select(*[c for c in new.columns if c in history.columns]),
-                                            allowMissingColumns=True)
+            tables[t] = history.unionByName(read_loads(spark, f"{root}/bronze/{t}"), allowMissingColumns=True)
         except AnalysisException:
             tables[t] = history
 
@@ -146,6 +146,8 @@ def refresh(
     })
     if not _done(spark, root, "check"):
         _write_read(spark, integrity_check(star_relationships(written)), f"{root}/check")
+        if not spark.read.parquet(f"{root}/check").filter(~F.col("passed")).isEmpty():
+            return spark.read.parquet(f"{root}/check")
         _mark(spark, root, "check")
     return spark.read.parquet(f"{root}/check")
 
@@ -156,7 +158,7 @@ def refresh_summary(spark: SparkSession, root: str, check: DataFrame) -> DataFra
     loads = []
     for t in DATA_TYPES:
         try:
-            n = spark.read.parquet(f"{root}/bronze/{t}").agg(F.count("*").alias("rows_loaded"))
+            n = read_loads(spark, f"{root}/bronze/{t}").agg(F.count("*").alias("rows_loaded"))
         except AnalysisException:
             n = spark.range(1).select(F.lit(0).cast("long").alias("rows_loaded"))
         loads.append(n.select(F.lit(t).alias("data_type"), "rows_loaded"))
@@ -176,10 +178,15 @@ def refresh_summary(spark: SparkSession, root: str, check: DataFrame) -> DataFra
     return per_type.unionByName(checks)
 
 
-def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the whole refresh and reports loads per data type and integrity checks."""
-    root = work_dir(spark, "refresh")
-    check = refresh(spark, data_dir, root)
+def end_to_end_refresh(
+    spark: SparkSession, data_dir: str, root: str | None = None, require_passed: bool = False
+) -> DataFrame:
+    """Runs the whole refresh and reports loads per data type and integrity checks.
+
+    Give the `root` of a stopped run to go on with it. Valid files of a data
+    type load even if others failed; `require_passed=True` holds them back."""
+    root = root or work_dir(spark, "refresh")
+    check = refresh(spark, data_dir, root, require_passed=require_passed)
     failed = check.filter(~F.col("passed")).count()
     if failed:
         raise RuntimeError(f"{failed} referential integrity check(s) failed")

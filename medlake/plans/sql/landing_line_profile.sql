@@ -28,7 +28,6 @@ LEFT JOIN (
                         FROM landing_lines AS l JOIN _landing_headers AS hd ON l.file_path = hd.file_path
                         WHERE l.line_no > 1 AND try(decode(l.line)) IS NOT NULL
                     ) AS p JOIN _landing_headers AS hh ON p.file_path = hh.file_path
-                    WHERE p.size_bytes <= 52428800 OR p.ord <= 10000
                 ) AS d,
                 UNNEST(range(1, least(len(string_split(d.txt, ',')), d.n) + 1)) AS u(pos)
                 WHERE regexp_full_match(string_split(d.txt, ',')[u.pos], '[ \t\n\r]*')

@@ -16,8 +16,8 @@ folder. Paths are reported relative to the folder's parent, e.g.
 `landing/inpatient/x.csv`.
 
 Spark's file sources treat names starting with `_` or `.` as hidden and skip
-them (even when named explicitly), so such objects are invisible to a folder
-read; a delivered listing and line table still carry them.
+their lines. The listing shows such objects all the same, so validation reports
+them as empty instead of passing over them.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def _relative(path_col, root: str):
 
 
 def list_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every visible object under `root` (recursively): file_path, data_type
+    """Every object under `root` (recursively): file_path, data_type
     (its folder), landed_at (modification time) and size_bytes.
 
     The listing uses the Hadoop FileSystem API, as Spark's own file index does,
@@ -52,9 +52,6 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     while it.hasNext():
         st = it.next()
-        name = st.getPath().getName()
-        if name.startswith("_") or name.startswith("."):
-            continue
         rows.append((st.getPath().toString(), st.getModificationTime(), st.getLen()))
     objs = spark.createDataFrame(rows, "path string, mtime long, length long")
     rel = _relative(F.col("path"), root)

@@ -1,10 +1,10 @@
 """Writing and reading lake tables.
 
 Tables are directory-partitioned Snappy Parquet. `write_table` overwrites a
-whole table; `append_partitions` replaces only the partitions a load writes
-(dynamic partition overwrite), which makes a rerun of the same load a no-op.
-Both rebalance rows on the partition columns first so each partition
-directory gets a few large files instead of one small file per task.
+whole table; `write_load` writes one load into a folder of its own below its
+load date, so loads of one day add up and a rerun replaces only itself, also
+when it has no rows. Both rebalance rows first so each folder gets a few large
+files instead of one small file per task.
 
 Reading back uses the writer's schema: partition values come back from the
 directory names, and without a schema Spark would re-infer their types
@@ -13,9 +13,11 @@ directory names, and without a schema Spark would re-infer their types
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -32,16 +34,19 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Writes the partitions present in `df`, replacing those partitions only."""
-    (
-        _rebalanced(df, partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def write_load(df: DataFrame, path: str, load_time: dt.datetime) -> DataFrame:
+    """Writes one load (rows with `bronze_load_date`) and returns it as written."""
+    utc = load_time.astimezone(dt.timezone.utc)
+    folder = f"{path}/bronze_load_date={utc:%Y-%m-%d}/load={utc:%Y%m%dT%H%M%S%f}"
+    rows = df.drop("bronze_load_date")
+    write_table(rows, folder)
+    back = df.sparkSession.read.schema(rows.schema).parquet(folder)
+    return back.withColumn("bronze_load_date", F.lit(utc.date())).select(*df.columns)
+
+
+def read_loads(spark: SparkSession, path: str) -> DataFrame:
+    """All loads of a table; a column that some loads lack is NULL there."""
+    return spark.read.option("mergeSchema", "true").parquet(path).drop("load")
 
 
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

@@ -87,3 +87,17 @@ def test_cost_segments_one_per_patient(spark, sf001):
     assert seg.count() == seg.select("desynpuf_id").distinct().count()
     means = [r.m for r in seg.groupBy("segment").agg(F.avg("mean_total_cost").alias("m")).orderBy("segment").collect()]
     assert means == sorted(means)
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    from medlake.plans.approx import stratified_claim_sample
+
+    def drawn() -> list:
+        return sorted(map(str, stratified_claim_sample(spark, sf001).collect()))
+
+    whole = drawn()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert drawn() == whole
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -33,16 +33,18 @@ def test_folder_matches_tables(spark, sf001):
     root = _write_folder(sf001)
     visible = ~F.element_at(F.split("file_path", "/"), -1).startswith("_")
     files, lines = landing_from_folder(spark, root)
-    t_files = spark.read.parquet(f"{sf001}/landing_files.parquet").filter(visible)
+    t_files = spark.read.parquet(f"{sf001}/landing_files.parquet")
     t_lines = spark.read.parquet(f"{sf001}/landing_lines.parquet").filter(visible)
     assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, t_lines.collect()))
     assert sorted(map(tuple, files.select("file_path", "data_type").collect())) == sorted(
         map(tuple, t_files.select("file_path", "data_type").collect())
     )
-    sizes = {r.file_path: r.size_bytes for r in list_folder(spark, root).collect()}
+    # Spark reads no lines of hidden names, but they are listed
+    t_files = t_files.filter(visible)
+    sizes = {r.file_path: r.size_bytes for r in list_folder(spark, root).filter(visible).collect()}
     from_tables = Landing(spark, t_files, t_lines)
     assert sizes == {r.file_path: r.size_bytes for r in from_tables.listing.collect()} | {
         r.file_path: sizes[r.file_path] for r in t_files.collect() if not r.file_path.endswith(".csv")
     }
-    from_folder = Landing(spark, files, lines)
+    from_folder = Landing(spark, files.filter(visible), lines)
     assert sorted(map(tuple, from_folder.report.collect())) == sorted(map(tuple, from_tables.report.collect()))

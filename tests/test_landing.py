@@ -105,9 +105,8 @@ def test_ingest_matches_brute_force_and_reruns(spark, sf001):
         )
 
 
-def test_large_file_profile_cap(spark):
-    """Small rows built here; thresholds lowered so a 'large' file is capped
-    to its first 3 decodable data lines while counts still cover every line."""
+def test_profile_counts_every_line_of_a_large_file(spark):
+    """A blank id on the last line of any file is found."""
     from medlake.plans.landing import line_profile, list_csv_files
 
     lines = [
@@ -116,7 +115,7 @@ def test_large_file_profile_cap(spark):
         ("landing/carrier/big.csv", 3, b"\xff\xfe,2,a"),  # undecodable, made up for the test
         ("landing/carrier/big.csv", 4, b"A, ,b"),
         ("landing/carrier/big.csv", 5, b"B,3"),
-        ("landing/carrier/big.csv", 6, b",,"),  # past the cap
+        ("landing/carrier/big.csv", 6, b",,"),  # the last line
         ("landing/carrier/small.csv", 1, b"DESYNPUF_ID,CLM_ID"),
         ("landing/carrier/small.csv", 2, b",1,extra"),
         ("landing/carrier/small.csv", 3, b"\t,"),
@@ -127,9 +126,9 @@ def test_large_file_profile_cap(spark):
     )
     df = spark.createDataFrame(lines, "file_path string, line_no long, line binary")
     listing = list_csv_files(files, df)
-    got = {r.file_path: r for r in line_profile(listing, df, large_bytes=40, profile_rows=3).collect()}
+    got = {r.file_path: r for r in line_profile(listing, df).collect()}
     big, small = got["landing/carrier/big.csv"], got["landing/carrier/small.csv"]
     assert (big.row_count, big.malformed_rows) == (5, 1)
-    assert big.null_counts == {"DESYNPUF_ID": 1, "CLM_ID": 1, "X": 1}
-    assert big.blank_id_rows == 1
+    assert big.null_counts == {"DESYNPUF_ID": 2, "CLM_ID": 2, "X": 2}
+    assert big.blank_id_rows == 2
     assert small.null_counts == {"DESYNPUF_ID": 2, "CLM_ID": 1}
