@@ -185,7 +185,11 @@ def near_duplicate_groups(
     classes = (
         signed.where("n_shingles > 0")
         .groupBy("node")
-        .agg(F.min(F.struct("doc_id", "text_key")).alias("one"), F.first("buckets").alias("buckets"))
+        .agg(
+            F.min(F.struct("doc_id", "text_key")).alias("one"),  # its text stands for the class
+            F.min("doc_id").alias("smallest"),
+            F.first("buckets").alias("buckets"),
+        )
     )
     bucketed = classes.select("node", F.explode("buckets").alias("bucket"))
     shared = bucketed.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
@@ -199,8 +203,8 @@ def near_duplicate_groups(
     over_batches(found, _sets, "node binary, cluster binary, shingles array<long>").write.parquet(f"{folder}/sets")
     components = _connected(spark.read.parquet(f"{folder}/sets"), percent, chunk, folder)
     group = F.coalesce("component", "node")
-    named = classes.join(components.distinct(), "node", "left").select("node", group.alias("group"), "one.doc_id")
-    smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    named = classes.join(components.distinct(), "node", "left").select("node", group.alias("group"), "smallest")
+    smallest = named.groupBy("group").agg(F.min("smallest").alias("component_id"))
     by_node = named.join(smallest, "group").select("node", "component_id")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (

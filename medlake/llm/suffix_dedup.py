@@ -129,6 +129,9 @@ def _matched(table: pa.Table, length: int, keep_first: bool) -> Iterator[pa.Reco
     """Ranges of repeated window starts in passages of complete groups. Of an
     anchor with several groups, the first window of each kind in this group
     comes by itself, with its hash, to be compared with other groups."""
+    # one array may hold several groups of an anchor, whose places must be in order
+    order = [(c, "ascending") for c in ("gram", "doc_id", "text_key", "unit")]
+    table = table.take(pc.sort_indices(table, order, null_placement="at_start"))
     data, offsets = arrays.text_buffer(table["passage"])
     earlier, later = repeated_starts(data, offsets[1:], length)
     row = np.repeat(np.arange(len(table)), np.diff(offsets))
