@@ -235,7 +235,10 @@ def remove_repeated_bytes(
         return fields(texts, "doc_id text_key", columns)
 
     found = over_batches(texts, lambda b: _anchored(b, length, gram), schema("unit long, gram long, around long"))
-    shared = repeats.repeated_anchors(found)
+    # written once, as two jobs below read them
+    folder = work_dir(docs.sparkSession, "repeated-bytes")
+    repeats.repeated_anchors(found).write.parquet(f"{folder}/anchors")
+    shared = docs.sparkSession.read.parquet(f"{folder}/anchors")
     later = F.lit(True) if not keep_first else repeats.place("unit") != F.col("first")
     whole = shared.where(~F.col("singly") & later).select(
         "doc_id", "text_key", (F.col("unit") - (length - gram)).alias("low"), F.col("unit").alias("high")
@@ -255,9 +258,8 @@ def remove_repeated_bytes(
             schema("low long, high long, gram long, window long, again boolean"),
         )
     )
-    folder = work_dir(docs.sparkSession, "repeated-bytes")
-    settled.write.parquet(folder)
-    matched = docs.sparkSession.read.parquet(folder)
+    settled.write.parquet(f"{folder}/matches")
+    matched = docs.sparkSession.read.parquet(f"{folder}/matches")
     ones = matched.where("window is not null").withColumn("unit", F.col("low"))
     kinds = ones.groupBy("gram", "window").agg(F.count(F.lit(1)).alias("n"), F.min(repeats.place("unit")).alias("first"))
     repeated = later if keep_first else F.col("again") | (F.col("n") > 1)
