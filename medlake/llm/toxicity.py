@@ -22,7 +22,7 @@ from medlake.llm.documents import fields, over_batches, read
 from medlake.llm.labelled import held_out, sample
 
 #: Bounds of the labelled sample: documents per class and characters of each.
-SAMPLE_ROWS = 2400
+SAMPLE_ROWS = 2000
 SAMPLE_CHARACTERS = 20_000
 #: Words kept as features, those that tell most about the label.
 VOCABULARY = 4000
