@@ -92,11 +92,11 @@ def span_hash(total: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: in
 
 
 def word_spans(
-    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = _WORD_BYTE
+    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = _WORD_BYTE, cuts: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words (runs without ASCII white space, or of the
     bytes that `in_word` marks), and the first word of every document with the
-    total at the end."""
+    total at the end. `cuts` marks bytes before which a word is cut as well."""
     if not len(data):
         z = np.zeros(0, np.int64)
         return z, z, np.zeros(len(offsets), np.int64)
@@ -105,6 +105,8 @@ def word_spans(
     edge[offsets] = True
     edge[1:-1] |= ~word[:-1] | ~word[1:]
     edge[0] = edge[-1] = True
+    if cuts is not None:
+        edge[:-1] |= cuts
     starts = np.flatnonzero(word & edge[:-1])
     ends = np.flatnonzero(word & edge[1:]) + 1
     return starts, ends, np.searchsorted(starts, offsets)

@@ -8,8 +8,9 @@ its number without copying. Beside it lies an index of its documents. One file
 comes from one range of doc_ids; a manifest lists the files in order.
 
 A text's words are encoded apart from each other, and a process remembers the
-ids of words that it has met, which gives the ids of the whole text for tokenizers that never
-join ids across white space.
+ids of words that it has met, which gives the ids of the whole text for tokenizers
+that never join ids across white space. For tokenizers that also keep letters,
+digits and punctuation apart, words are cut there too, so far fewer differ.
 """
 
 from __future__ import annotations
@@ -39,6 +40,23 @@ SEQUENCE = 1024
 BATCH_ROWS = 512
 #: Words whose ids a process keeps for its next texts (about 20 bytes each).
 REMEMBERED = 4_000_000
+#: Kinds of bytes: other (also beyond ASCII), apostrophe, letter, digit, punctuation.
+_OTHER, _APOSTROPHE, _LETTER, _DIGIT, _MARK = range(5)
+_KINDS = np.array(
+    [
+        _OTHER if i <= 0x20 or i >= 0x7F
+        else _APOSTROPHE if i == 0x27
+        else _LETTER if chr(i).isalpha()
+        else _DIGIT if chr(i).isdigit()
+        else _MARK
+        for i in range(256)
+    ],
+    np.uint8,
+)
+#: Whether a word is cut between two kinds. An apostrophe stays with letters and
+#: punctuation, because contractions such as 's depend on what stands before them.
+_CUT = np.zeros((5, 5), bool)
+_CUT[_DIGIT, 1:] = _CUT[1:, _DIGIT] = _CUT[_LETTER, _MARK] = _CUT[_MARK, _LETTER] = True
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -51,6 +69,7 @@ class WordEncoder:
     def __init__(self, tokenizer: str, kind: np.dtype) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.model, self.kind = Tokenizer.from_str(tokenizer), kind
+        self.added = [t.content.encode() for t in self.model.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -81,16 +100,24 @@ class WordEncoder:
 _encoder = cache(WordEncoder)
 
 
-def _encoded(texts: pa.Array, tokenizer: str, end_id: int, kind: np.dtype) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Bytes before which the kind changes so that no id reaches across."""
+    kinds = _KINDS[data]
+    return np.concatenate([[False], _CUT.ravel()[kinds[:-1] * np.uint8(5) + kinds[1:]]])[: len(kinds)]
+
+
+def _encoded(texts: pa.Array, tokenizer: str, end_id: int, kind: np.dtype, apart: bool) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Per slice of texts: row range, ids, and how many each text has."""
     encoder = _encoder(tokenizer, kind)
     data, offsets = arrays.text_buffer(texts)
     for a, b in arrays.slices(offsets):
         part = data[offsets[a] : offsets[b]]
-        starts, ends, first = arrays.word_spans(part, offsets[a : b + 1] - offsets[a])
+        whole = part.tobytes()
+        # a tokenizer's added tokens mix kinds, so texts that spell one keep whole words
+        cuts = _cuts(part) if apart and not any(token in whole for token in encoder.added) else None
+        starts, ends, first = arrays.word_spans(part, offsets[a : b + 1] - offsets[a], cuts=cuts)
         hashes = arrays.span_hash(arrays.running_bytes(part), starts, ends)
         distinct, one, code = np.unique(hashes, return_index=True, return_inverse=True)
-        whole = part.tobytes()
 
         def words(chosen: np.ndarray, one=one, whole=whole, starts=starts, ends=ends) -> list[str]:
             spans = zip(starts[one[chosen]].tolist(), ends[one[chosen]].tolist(), strict=True)
@@ -121,12 +148,13 @@ def _batch(ids: np.ndarray, length: int) -> pa.RecordBatch:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, length: int = SEQUENCE
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, length: int = SEQUENCE, apart: bool = False
 ) -> DataFrame:
     """Encode all texts and write them below `folder`, a new folder that all
     executors reach. Returns the manifest: number, path, n_tokens, n_documents.
 
-    `tokenizer` is the content of a tokenizer file. A null text is empty and
+    `tokenizer` is the content of a tokenizer file; `apart` says that it splits
+    texts into contractions, letters, single digits and punctuation. A null text is empty and
     leaves only its end id. Documents without doc_id come first; rows of one
     doc_id are ordered by text. Ids take 16 bits if the vocabulary fits. A task
     that runs twice writes two files, of which the manifest names one."""
@@ -144,7 +172,7 @@ def write_token_files(
                 system.open_output_stream(f"{place}.index.arrow") as beside:
             index = None
             for batch in batches:
-                for a, b, ids, sizes in _encoded(batch["text"], tokenizer, end_id, kind):
+                for a, b, ids, sizes in _encoded(batch["text"], tokenizer, end_id, kind, apart):
                     rows = pa.record_batch({"doc_id": batch["doc_id"].slice(a, b - a), "n_tokens": sizes})
                     index = index or pa.ipc.new_file(beside, rows.schema)
                     index.write_batch(rows)
@@ -227,4 +255,4 @@ def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and report each document as read back."""
     docs = read(spark, data_dir, "documents")
-    return read_documents(write_token_files(docs, work_dir(spark, "token-files"), read_tokenizer()), docs)
+    return read_documents(write_token_files(docs, work_dir(spark, "token-files"), read_tokenizer(), apart=True), docs)
