@@ -96,3 +96,39 @@ def prior_max(
     )
     out = local.join(F.broadcast(repair), ["_slice", *keys], "left")
     return out.withColumn(out_col, F.greatest("_local", "_carry")).drop("_local", "_carry", "_slice")
+
+
+def numbered(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    col: str,
+    out_col: str,
+    parts: int | None = None,
+) -> DataFrame:
+    """Adds `out_col`, the row's number within its entity from 1 in `order`, and
+    `previous_<col>`, the value of `col` on the entity's row before (NULL on the first)."""
+    r = _slices(df, keys, order, parts)
+    w = Window.partitionBy("_slice", *keys).orderBy(*order)
+    local = r.withColumns({"_no": F.row_number().over(w), "_previous": F.lag(col).over(w)})
+    slices = r.groupBy("_slice", *keys).agg(
+        F.count("*").alias("_rows"), F.max_by(col, F.struct(*order)).alias("_last")
+    )
+    ws = Window.partitionBy(*keys).orderBy("_slice")
+    repair = (
+        slices.withColumns({
+            "_before": F.sum("_rows").over(ws.rowsBetween(Window.unboundedPreceding, -1)),
+            "_carried": F.lag("_last").over(ws),
+        })
+        .filter(F.col("_before").isNotNull())
+        .select(F.col("_slice").alias("_at"), *[F.col(k).alias(f"_key_{k}") for k in keys], "_before", "_carried")
+    )
+    same = F.col("_slice") == F.col("_at")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    out = local.join(F.broadcast(repair), same, "left")
+    return out.select(
+        *df.columns,
+        (F.col("_no") + F.coalesce("_before", F.lit(0))).alias(out_col),
+        F.when(F.col("_no") == 1, F.col("_carried")).otherwise(F.col("_previous")).alias(f"previous_{col}"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from medlake.operators.dedupe import latest_version
 from medlake.operators.intervals import chain_episodes, followed_within
-from medlake.operators.sequences import next_values
+from medlake.operators.sequences import next_values, numbered
 from medlake.operators.ranking import top_k
 from medlake.plans.silver import clean_prescriptions, normalize_diagnoses
 from medlake.functions import is_blank, parse_ymd, read_number
@@ -30,13 +30,14 @@ LATE_REFILL_DAYS = 30
 POLYPHARMACY_PRODUCTS = 5
 
 
-def inpatient_stays(inpatient: DataFrame) -> DataFrame:
+def inpatient_stays(inpatient: DataFrame, *extra: str) -> DataFrame:
     """One row per inpatient claim (segment '1', latest version) with parsable
-    dates and thru not before from: desynpuf_id, clm_id, prvdr_num, from_dt, thru_dt, payment."""
+    dates and thru not before from: desynpuf_id, clm_id, prvdr_num, from_dt, thru_dt,
+    payment and the extra columns."""
     # only these columns travel to the latest version
     first_segments = inpatient.filter(F.col("segment") == "1").select(
         "desynpuf_id", "clm_id", "segment", "prvdr_num", "clm_from_dt", "clm_thru_dt", "clm_pmt_amt",
-        "bronze_load_timestamp", "source_file",
+        "bronze_load_timestamp", "source_file", *extra,
     )
     latest = latest_version(first_segments, ["clm_id", "segment"])
     stays = latest.select(
@@ -44,6 +45,7 @@ def inpatient_stays(inpatient: DataFrame) -> DataFrame:
         parse_ymd("clm_from_dt").alias("from_dt"),
         parse_ymd("clm_thru_dt").alias("thru_dt"),
         read_number("clm_pmt_amt").alias("payment"),
+        *extra,
     )
     return stays.filter(
         F.col("from_dt").isNotNull() & F.col("thru_dt").isNotNull()
@@ -191,3 +193,69 @@ def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("_p.code_a", "_p.code_b")
     counts = pairs.groupBy("code_a", "code_b").agg(F.count("*").alias("claims"))
     return top_k(counts, 100, [F.desc("claims"), F.asc("code_a"), F.asc("code_b")])
+
+
+# ------------------------------------------------------- costs and timelines
+
+
+def provider_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's inpatient payments against what its stays would cost at the
+    average payment for their principal diagnosis, to find expensive providers.
+
+    Stays are added up per provider and diagnosis first, so neither a common
+    diagnosis nor a large hospital gathers its stays in one task."""
+    stays = inpatient_stays(bronze(spark, data_dir, "inpatient"), "icd9_dgns_cd_1").filter(
+        F.col("payment").isNotNull() & F.col("prvdr_num").isNotNull() & ~is_blank("prvdr_num")
+        & (F.col("icd9_dgns_cd_1") != "")
+    )
+    mix = stays.groupBy("prvdr_num", "icd9_dgns_cd_1").agg(
+        F.count("*").alias("_stays"), F.sum("payment").alias("_paid")
+    )
+    usual = mix.groupBy("icd9_dgns_cd_1").agg((F.sum("_paid") / F.sum("_stays")).alias("_mean"))
+    out = mix.join(usual, "icd9_dgns_cd_1").groupBy("prvdr_num").agg(
+        F.sum("_stays").alias("stays"),
+        F.sum("_paid").alias("observed_payment"),
+        F.sum(F.col("_stays") * F.col("_mean")).alias("expected_payment"),
+    )
+    index = F.when(F.col("expected_payment") > 0, F.col("observed_payment") / F.col("expected_payment"))
+    return out.withColumn("cost_index", index)
+
+
+# Per event type: its id column, further key columns, date and code column.
+EVENTS = {
+    "inpatient": ("clm_id", ["segment"], "clm_from_dt", "icd9_dgns_cd_1"),
+    "outpatient": ("clm_id", ["segment"], "clm_from_dt", "icd9_dgns_cd_1"),
+    "carrier": ("clm_id", [], "clm_from_dt", "icd9_dgns_cd_1"),
+    "prescription": ("pde_id", [], "srvc_dt", "prod_srvc_id"),
+}
+
+
+def patient_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every dated claim and drug event, in one shape."""
+    out = None
+    for event_type, (event_id, more, date, code) in EVENTS.items():
+        rows = bronze(spark, data_dir, event_type).select(
+            "desynpuf_id", event_id, *more, date, code, "bronze_load_timestamp", "source_file"
+        )
+        events = latest_version(rows, [event_id, *more]).select(
+            "desynpuf_id",
+            parse_ymd(date).alias("event_date"),
+            F.lit(event_type).alias("event_type"),
+            F.col(event_id).alias("event_id"),
+            F.col("segment") if more else F.lit(None).cast("string").alias("segment"),
+            F.col(code).alias("code"),
+        ).filter(F.col("event_date").isNotNull())
+        out = events if out is None else out.unionByName(events)
+    return out
+
+
+def patient_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All claims and drug fills of each patient in order of date, numbered, with
+    the days since the event before; a patient with very many events is spread
+    over several tasks."""
+    order = ["event_date", "event_type", "event_id", "segment"]
+    events = numbered(patient_events(spark, data_dir), ["desynpuf_id"], order, "event_date", "event_no")
+    return events.select(
+        "desynpuf_id", F.col("event_no").cast("long"), *order, "code",
+        F.datediff("event_date", "previous_event_date").alias("days_since_previous"),
+    )

@@ -18,6 +18,8 @@ tasks (partial aggregation), rather than reading files one by one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -230,6 +232,40 @@ def failure_digest(report: DataFrame) -> DataFrame:
     )
 
 
+def error_details(per_file: DataFrame, lines: DataFrame) -> DataFrame:
+    """What exactly is wrong with each file: one row per missing column, per
+    undecodable row, and per file for too few rows, blank ids and no content.
+
+    `per_file` is as for `file_report`; `found` and `required` are row numbers
+    for too_few_rows and percentages for blank_ids."""
+    def finding(rows: DataFrame, error: str, column: Column | None = None, row_no: Column | None = None,
+                found: Column | None = None, required: Column | None = None) -> DataFrame:
+        none = F.lit(None)
+        return rows.select(
+            "file_path", "data_type", F.lit(error).alias("error"),
+            (none if column is None else column).cast("string").alias("column_name"),
+            (none if row_no is None else row_no).cast("long").alias("row_no"),
+            (none if found is None else found).cast("double").alias("found"),
+            (none if required is None else required).cast("double").alias("required"),
+        )
+
+    min_rows = _by_type(MIN_ROWS, F.lit(1))
+    bad = lines.filter((F.col("line_no") > 1) & ~is_utf8("line")).select("file_path", "line_no")
+    missing = per_file.select("file_path", "data_type", F.explode("missing_columns").alias("_name"))
+    blank_share = F.col("blank_id_rows") * 100.0 / F.col("row_count")
+    parts = [
+        finding(missing, "missing_columns", column=F.col("_name")),
+        finding(bad.join(per_file.select("file_path", "data_type"), "file_path"), "malformed_rows",
+                row_no=F.col("line_no") - 1),
+        finding(per_file.filter(F.col("row_count") < min_rows), "too_few_rows", found=F.col("row_count"),
+                required=min_rows),
+        finding(per_file.filter(F.col("blank_id_rows") > 0), "blank_ids", column=F.lit(ID_COLUMN),
+                found=blank_share, required=F.lit(0)),
+        finding(per_file.filter(F.col("size_bytes") == 0), "empty_file"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ------------------------------------------------------------ reading cells
 
 
@@ -307,6 +343,7 @@ class Landing:
             "missing_columns",
         )
         self.profile = full.select(*PROFILE_COLUMNS)
+        self.full = full
         self.report = file_report(full)
 
     def materialize(self) -> "Landing":
@@ -344,6 +381,12 @@ def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Landing.from_dir(spark, data_dir).report
 
 
+def landing_error_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finding behind the errors of the file report, for whoever delivered the files."""
+    land = Landing.from_dir(spark, data_dir)
+    return error_details(land.full, land.lines)
+
+
 def landing_dataset_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset_status(Landing.from_dir(spark, data_dir).report, spark)
 

@@ -9,7 +9,7 @@ reports use `orderBy().limit(k)` (per-task top-k, then a k-row merge).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medlake.functions import CHRONIC_FLAGS, is_blank, read_number
@@ -107,6 +107,34 @@ def claim_cost_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Rise over the month before, as a share of it, that counts as a cost spike.
+SPIKE_RATIO = 0.5
+
+
+def claim_cost_trend_by_state(spark: SparkSession, data_dir: str, spike_ratio: float = SPIKE_RATIO) -> DataFrame:
+    """Claim payments per state of residence and month with their change on the
+    month before; `is_spike` marks a rise by more than `spike_ratio`."""
+    s = Star.from_dir(spark, data_dir)
+    monthly = s.claims.filter(F.col("clm_from_dt").isNotNull()).groupBy(
+        "desynpuf_id", F.year("clm_from_dt").alias("year"), F.month("clm_from_dt").alias("month")
+    ).agg(F.sum("payment_amount").alias("_paid"))
+    states = current_patients(s.patients).select("desynpuf_id", "sp_state_code")
+    out = monthly.join(states, "desynpuf_id").groupBy("sp_state_code", "year", "month").agg(
+        _sum_or_zero("_paid", "total_payment")
+    )
+    # one row per state and month: a window over a state stays small
+    w = Window.partitionBy("sp_state_code").orderBy("year", "month")
+    month_no = F.col("year") * 12 + F.col("month")
+    previous = F.when(F.lag(month_no).over(w) == month_no - 1, F.lag("total_payment").over(w))
+    out = out.withColumn("previous_payment", previous).withColumn(
+        "payment_change", F.round(F.col("total_payment") - F.col("previous_payment"), 2)
+    )
+    ratio = F.when(F.col("previous_payment") > 0, F.col("payment_change") / F.col("previous_payment"))
+    return out.withColumn("change_ratio", ratio).withColumn(
+        "is_spike", F.coalesce(F.col("change_ratio") > spike_ratio, F.lit(False))
+    )
+
+
 def primary_diagnosis_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inpatient claim rows and payment per principal (first-slot) diagnosis code."""
     ip = bronze(spark, data_dir, "inpatient")

@@ -75,7 +75,10 @@ def test_provider_components_definition(spark, sf001):
 
 def test_high_cost_model_beats_chance_on_held_out_year(spark, sf001):
     scored, _ = models.high_cost_model(spark, sf001)
-    assert scored.select("desynpuf_id").distinct().count() == scored.count()
+    assert scored.select("desynpuf_id", "feature_year").distinct().count() == scored.count()
+    profiles = models.yearly_profiles(spark, sf001).filter(F.col("year") > models.TRAIN_YEAR)
+    assert scored.count() == profiles.count()
+    scored = scored.filter(F.col("actual_high_cost").isNotNull())
     auc = BinaryClassificationEvaluator(rawPredictionCol="high_cost_probability", labelCol="y").evaluate(
         scored.withColumn("y", F.col("actual_high_cost").cast("double"))
     )
@@ -84,7 +87,9 @@ def test_high_cost_model_beats_chance_on_held_out_year(spark, sf001):
 
 def test_cost_segments_one_per_patient(spark, sf001):
     seg = models.patient_cost_segments(spark, sf001)
-    assert seg.count() == seg.select("desynpuf_id").distinct().count()
+    known = {r[0] for r in spark.read.parquet(f"{sf001}/bronze_beneficiary.parquet").select("desynpuf_id").collect()}
+    assert sorted(r[0] for r in seg.select("desynpuf_id").collect()) == sorted(known)
+    assert seg.filter("carrier_cost > 0").count() > 0
     means = [r.m for r in seg.groupBy("segment").agg(F.avg("mean_total_cost").alias("m")).orderBy("segment").collect()]
     assert means == sorted(means)
 
