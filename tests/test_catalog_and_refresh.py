@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from medlake.plans import catalog, refresh
 from medlake.plans.gold import Star
+from medlake.plans.landing import Landing
 from medlake.session import work_dir
 
 
@@ -52,3 +54,48 @@ def test_crawl_registers_partitioned_folder(spark, tiny):
     n = spark.table("crawled.claims").count()
     assert n == spark.read.parquet(f"{root}/claims_unified").count() > 0
     assert spark.table("crawled.claims").filter("claim_type = 'carrier'").count() > 0
+
+
+def test_repair_shows_new_partition_folders(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 2008), (2, 2009), (3, None)], "id int, year int")
+    catalog.publish(spark, "grown", {"t": rows.filter("year = 2008")}, str(tmp_path), {"t": ["year"]})
+    rows.filter("year is null or year = 2009").write.mode("append").partitionBy("year").parquet(f"{tmp_path}/grown/t")
+    assert spark.table("grown.t").count() == 1
+    for before in (1, 3):
+        assert catalog.repair_partitions(spark, "grown", ["t"]).first() == ("t", before, 3, 3)
+
+
+def test_tables_of_others_are_never_replaced(spark, tmp_path):
+    catalog.ensure_database(spark, "shared")
+    spark.sql(f"CREATE TABLE shared.theirs (id int) USING parquet LOCATION '{tmp_path}/theirs'")
+    try:
+        with pytest.raises(ValueError, match="not registered"):
+            catalog.publish(spark, "shared", {"theirs": spark.range(3)}, str(tmp_path), {})
+        assert spark.table("shared.theirs").columns == ["id"]
+    finally:
+        spark.sql("DROP TABLE shared.theirs")
+
+
+def test_raw_tables_align_columns_by_name(spark, tmp_path):
+    # made-up files: same columns in another order and case, a short row, a blank line
+    files = {"a.csv": ["CODE,Name", "0389,x", "12,"], "b.csv": ["name,EXTRA, code", "y,1,0042", "z", " "]}
+    paths = {f"landing/carrier/{n}": ls for n, ls in files.items()}
+    listed = spark.createDataFrame([(p, "carrier") for p in paths], "file_path string, data_type string")
+    lines = spark.createDataFrame(
+        [(p, i, bytearray(x.encode())) for p, ls in paths.items() for i, x in enumerate(ls, 1)],
+        "file_path string, line_no long, line binary",
+    )
+    for _ in range(2):
+        got = catalog.crawl_landed(Landing(spark, listed, lines), "landed", str(tmp_path))
+        assert sorted(map(tuple, got.collect())) == [
+            ("carrier", "code", 2, 3, "string"), ("carrier", "extra", 1, 1, "string"), ("carrier", "name", 2, 3, "string"),
+        ]
+    assert {r[0] for r in spark.table("landed.carrier").select("code").collect()} == {"0389", "12", "0042", None}
+
+
+def test_published_gold_has_whole_keys(spark, tiny):
+    got = {r.table_name: r for r in catalog.gold_layer_publish(spark, tiny, database="gold_check").collect()}
+    assert set(got) == set(catalog.GOLD_KEYS)
+    for name in ("dim_patient", "dim_provider", "dim_diagnosis", "dim_date", "patient_summary"):
+        assert got[name].row_count == got[name].key_count > 0
+    assert got["fact_claims"].row_count == Star.from_dir(spark, tiny).claims.count()
