@@ -111,12 +111,15 @@ def test_byte_bpe_equals_the_library(spark):
     same([(r[0], list(r[1]), bytes(r[2])) for r in got], [(d, encoding.encode_ordinary(t or ""), (t or "").encode()) for d, t in rows])
 
 
-def test_token_files_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("apart", [False, True])
+def test_token_files_round_trip(spark, tmp_path, apart):
     tokenizer = token_files.read_tokenizer()
     model = token_files.Tokenizer.from_str(tokenizer)
+    texts = ["it's 12'S a.'s 'tis x=\u0338y 3.14,foo_bar", "a<|endoftext|>b, c1"] if apart else []
     rows = sorted({r for r in odd_rows() if r[0] is not None and r != (0, "other text")})
+    rows += [(100 + i, t) for i, t in enumerate(texts)]
     docs = frame(spark, rows)
-    manifest = token_files.write_token_files(docs, f"file://{tmp_path}/tokens", tokenizer, length=64)
+    manifest = token_files.write_token_files(docs, f"file://{tmp_path}/tokens", tokenizer, length=64, apart=apart)
     ids = [[*model.encode(t or "", add_special_tokens=False).ids, 1] for _, t in rows]
     stored = []
     for path, total in manifest.orderBy("number").select("path", "n_tokens").collect():
