@@ -10,8 +10,9 @@ equal one: the longest-previous-factor test for this length. An earlier equal
 suffix marks a later copy; a later one marks the copy that comes first.
 
 The places of an anchor that would fill a task are dealt out to several suffix
-arrays. Each settles its own copies and reports the first of every string; only
-these few are then compared across the arrays, by hash.
+arrays, also those within one document. Each settles its own copies and reports
+the first of every string; only these few are then compared across the arrays,
+by hash.
 """
 
 from __future__ import annotations
@@ -125,10 +126,11 @@ def repeated_starts(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np
     return earlier, later
 
 
-def _matched(table: pa.Table, length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
-    """Ranges of repeated window starts in passages of complete groups. Of an
-    anchor with several groups, the first window of each kind in this group
-    comes by itself, with its hash, to be compared with other groups."""
+def _matched(table: pa.Table, length: int, keep_first: bool, cut: bool) -> Iterator[pa.RecordBatch]:
+    """Ranges of repeated window starts in passages of complete groups, or of a
+    part of one group that was cut. Of an anchor with several groups or parts,
+    the first window of each kind comes by itself, with its hash, to be compared
+    with the others."""
     # one array may hold several groups of an anchor, whose places must be in order
     order = [(c, "ascending") for c in ("gram", "doc_id", "text_key", "unit")]
     table = table.take(pc.sort_indices(table, order, null_placement="at_start"))
@@ -136,7 +138,7 @@ def _matched(table: pa.Table, length: int, keep_first: bool) -> Iterator[pa.Reco
     earlier, later = repeated_starts(data, offsets[1:], length)
     row = np.repeat(np.arange(len(table)), np.diff(offsets))
     starts = np.arange(len(data)) <= offsets[1:][row] - length
-    shared = (np.asarray(table["shares"]) > 1)[row]
+    shared = (cut | (np.asarray(table["shares"]) > 1))[row]
     gone = earlier | (later & ~shared & (not keep_first))
     unit = np.asarray(table["unit"]) - offsets[:-1]
     doc_id, text_key, gram = (table[c].combine_chunks() for c in ("doc_id", "text_key", "gram"))
@@ -157,23 +159,32 @@ def _matched(table: pa.Table, length: int, keep_first: bool) -> Iterator[pa.Reco
 _MATCHED = ["doc_id", "text_key", "low", "high", "gram", "window", "again"]
 
 
-def _by_anchor(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
-    """Suffix arrays over as many whole groups as fit, from rows sorted by anchor and share."""
-    limit = (1 << _BITS) - 1
+def _by_anchor(
+    batches: Iterator[pa.RecordBatch], length: int, keep_first: bool, limit: int = (1 << _BITS) - 1
+) -> Iterator[pa.RecordBatch]:
+    """Suffix arrays over as many whole groups as fit into `limit` bytes, from
+    rows sorted by anchor and share. A group above the limit is cut into parts."""
     waiting: list[pa.RecordBatch] = []
+    in_parts = None
 
     def done(table: pa.Table, last: bool) -> tuple[list[pa.RecordBatch], pa.Table]:
+        nonlocal in_parts
         gram, share = np.asarray(table["gram"]), np.asarray(table["share"])
-        new = (gram[1:] != gram[:-1]) | (share[1:] != share[:-1])
-        ends = np.append(np.flatnonzero(new) + 1, len(gram)) if len(gram) else np.zeros(0, int)
-        ends = ends if last else ends[:-1]
-        size = np.cumsum(np.asarray(pc.binary_length(table["passage"]), np.int64))
+        ends = np.flatnonzero((gram[1:] != gram[:-1]) | (share[1:] != share[:-1])) + 1
+        ends = np.append(ends, len(gram)) if last else ends
+        size = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(table["passage"]), np.int64))])
         out, begin = [], 0
-        while begin < (ends[-1] if len(ends) else 0):
-            before = size[begin - 1] if begin else 0
-            fit = ends[(ends > begin) & (size[ends - 1] - before <= limit)]
-            end = int(fit[-1]) if len(fit) else int(ends[ends > begin][0])
-            out.extend(_matched(table.slice(begin, end - begin), length, keep_first))
+        while begin < len(gram):
+            group = gram[begin], share[begin]
+            fit = int(np.searchsorted(size, size[begin] + limit, side="right")) - 1
+            whole = ends[(ends > begin) & (ends <= fit)]
+            if len(whole):
+                end = int(whole[0] if group == in_parts else whole[-1])
+            elif fit < len(gram):
+                end, in_parts = fit, group
+            else:
+                break
+            out.extend(_matched(table.slice(begin, end - begin), length, keep_first, group == in_parts))
             begin = end
         return out, table.slice(begin)
 
@@ -249,7 +260,7 @@ def remove_repeated_bytes(
         repeats.with_found(texts, repeats.per_document(single, "unit", "shares"), "inner"),
         lambda b: _passages(b, length, gram),
         schema("unit long, gram long, shares long, passage binary"),
-    ).withColumn("share", F.expr("pmod(xxhash64(doc_id, text_key), shares)"))
+    ).withColumn("share", F.expr("pmod(xxhash64(doc_id, text_key, unit), shares)"))
     settled = (
         passages.repartition("gram", "share")
         .sortWithinPartitions("gram", "share", "doc_id", "text_key", "unit")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -58,6 +59,19 @@ def test_byte_strings(spark, keep_first, hot):
     same([(*r[:4], bytes(r[4])) for r in got], want)
 
 
+@pytest.mark.parametrize("hot", [4096, 1 << 20])
+def test_byte_strings_of_a_long_log(spark, hot):
+    """One text repeats a passage more often than one suffix array can hold."""
+    draw = random.Random(3)
+    same_part = "".join(draw.choices("abcdefgh ", k=80))
+    text = "".join(f"{same_part}{draw.getrandbits(48):012x}" for _ in range(32_000)).encode()
+    count = Counter(text[i : i + 60] for i in range(len(text) - 59))
+    gone = covered(text, 60, count, None)
+    kept = bytes(x for x, g in zip(text, gone, strict=True) if not g)
+    (row,) = suffix_dedup.remove_repeated_bytes(frame(spark, [(1, text.decode())]), 60, False, hot).collect()
+    assert (row.n_removed, bytes(row.kept) == kept) == (sum(gone), True)
+
+
 def test_frequent_lines(spark):
     rows = odd_rows()
 
