@@ -159,24 +159,9 @@ def _connected(sets: DataFrame, percent: int, chunk: int, folder: str) -> DataFr
     return components()
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    percent: int = SIMILARITY_PERCENT,
-    permutations: int = PERMUTATIONS,
-    band: int = BAND,
-    chunk: int = CHUNK,
-) -> DataFrame:
-    """Connect documents whose sets of 5-word shingles have a Jaccard similarity
-    of at least `percent`, directly or through others.
-
-    Words are runs without ASCII white space, A-Z in lower case; a text of
-    fewer than five words is one shingle. Returns doc_id, text_key (a hash of
-    the text), n_shingles, component_id (the smallest doc_id of the group) and
-    kept (whether that is the row's own), one row per input row. A text without
-    words is in no group, and is its own component. Rows that repeat a doc_id
-    with equal texts all count as kept if their doc_id leads the group. Other
-    columns are ignored.
-    """
+def _grouped(docs: DataFrame, percent: int, permutations: int, band: int, chunk: int) -> DataFrame:
+    """doc_id, text_key, n_shingles, group (null for a text without words) and
+    component_id of each row, as `near_duplicate_groups` describes them."""
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "near-duplicates")
     texts = keyed(docs)
     schema = fields(texts, "doc_id text_key", "n_shingles long, node binary, buckets array<long>")
@@ -205,20 +190,67 @@ def near_duplicate_groups(
     group = F.coalesce("component", "node")
     named = classes.join(components.distinct(), "node", "left").select("node", group.alias("group"), "smallest")
     smallest = named.groupBy("group").agg(F.min("smallest").alias("component_id"))
-    by_node = named.join(smallest, "group").select("node", "component_id")
+    by_node = named.join(smallest, "group").select("node", "group", "component_id")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (
         signed.join(by_node, "node", "left")
         .withColumn("component_id", own)
-        .select("doc_id", "text_key", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
+        .select("doc_id", "text_key", "n_shingles", "group", "component_id")
+    )
+
+
+def near_duplicate_groups(
+    docs: DataFrame,
+    percent: int = SIMILARITY_PERCENT,
+    permutations: int = PERMUTATIONS,
+    band: int = BAND,
+    chunk: int = CHUNK,
+) -> DataFrame:
+    """Connect documents whose sets of 5-word shingles have a Jaccard similarity
+    of at least `percent`, directly or through others.
+
+    Words are runs without ASCII white space, A-Z in lower case; a text of
+    fewer than five words is one shingle. Returns doc_id, text_key (a hash of
+    the text), n_shingles, component_id (the smallest doc_id of the group) and
+    kept (whether that is the row's own), one row per input row. A text without
+    words is in no group, and is its own component. Rows that repeat a doc_id
+    with equal texts all count as kept if their doc_id leads the group. Other
+    columns are ignored.
+    """
+    kept = F.expr("doc_id <=> component_id").alias("kept")
+    return _grouped(docs, percent, permutations, band, chunk).drop("group").select("*", kept)
+
+
+def without_near_duplicates(
+    docs: DataFrame, percent: int = SIMILARITY_PERCENT, permutations: int = PERMUTATIONS
+) -> DataFrame:
+    """One row of each near-duplicate group, columns unchanged: the one with the
+    smallest doc_id, then text_key, and any one of rows that agree in both.
+    Texts without words are in no group and all stay."""
+    folder = work_dir(docs.sparkSession, "near-duplicate-leaders")
+    rows = (
+        _grouped(docs, percent, permutations, BAND, CHUNK)
+        .groupBy("group", "doc_id", "text_key")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key", "n")).alias("first")
+    leaders = rows.where("group is not null").groupBy("group").agg(first)
+    leaders = leaders.select("first.doc_id", "first.text_key", F.expr("first.n > 1").alias("repeated"))
+    wordless = rows.where("group is null").select("doc_id", "text_key", F.lit(False).alias("repeated"))
+    leaders.unionByName(wordless).write.parquet(f"{folder}/leaders")
+    leaders = docs.sparkSession.read.parquet(f"{folder}/leaders")
+    text_key = F.hash(F.coalesce(docs["text"], F.lit("")))
 
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (text_key == chosen["text_key"])
+        return docs.join(chosen, same, "left_semi")
 
-def without_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """The rows of `docs` that lead their near-duplicate group, columns unchanged."""
-    leaders = near_duplicate_groups(docs, percent).where("kept").select("doc_id", "text_key").distinct()
-    same_text = F.hash(F.coalesce(docs["text"], F.lit(""))) == leaders["text_key"]
-    return docs.join(leaders, docs["doc_id"].eqNullSafe(leaders["doc_id"]) & same_text, "left_semi")
+    single, repeated = rows_of(leaders.where("not repeated")), leaders.where("repeated")
+    if repeated.isEmpty():
+        return single
+    row = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row")
+    copies = rows_of(repeated).select(docs["doc_id"], text_key.alias("text_key"), row)
+    return single.union(copies.dropDuplicates(["doc_id", "text_key"]).select("row.*"))
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,6 +116,14 @@ def test_near_duplicates(spark, chunk):
     assert near_dedup.without_near_duplicates(frame(spark, rows[25:37])).count() < 12
 
 
+def test_one_row_of_each_near_duplicate_group(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(2, a), (1, a), (1, a), (1, f"{a} more"), (None, b), (None, b), (None, f"{b} more"), (3, c), (4, ""), (5, None)]
+    kept = near_dedup.without_near_duplicates(frame(spark, rows))
+    assert kept.columns == frame(spark, []).columns
+    same([(r.doc_id, (r.text or " ")[0]) for r in kept.collect()], [(1, "a"), (None, "b"), (3, "c"), (4, " "), (5, " ")])
+
+
 def test_byte_bpe_equals_the_library(spark):
     ranks = byte_bpe.read_ranks()
     encoding = byte_bpe._encoding(ranks)
