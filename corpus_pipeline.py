@@ -14,6 +14,11 @@ from medlake.llm import byte_bpe, decontamination, line_dedup, near_dedup, quali
 from medlake.llm.documents import read
 from medlake.session import work_dir
 
+#: Documents this similar are near copies. 146 signature values in 29 bands of 5
+#: miss a pair at 80 % similarity once in 100,000.
+NEAR_COPY_PERCENT = 80
+NEAR_COPY_PERMUTATIONS = 73
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.keep_good(docs, read(spark, sf_dir, "labels"))
@@ -24,7 +29,7 @@ def drop_frequent_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return near_dedup.without_near_duplicates(docs)
+    return near_dedup.without_near_duplicates(docs, NEAR_COPY_PERCENT, NEAR_COPY_PERMUTATIONS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
