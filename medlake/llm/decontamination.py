@@ -1,8 +1,8 @@
 """Benchmark passages in documents, also slightly edited ones.
 
 A benchmark item leaks where a stretch of a document can be turned into it by
-changing, adding or dropping at most a fifth of its words. Three steps find
-such places:
+changing, adding or dropping at most a fifth of its words; an item of five words
+must be there unchanged. Three steps find such places:
 
 1. So few edits leave three neighbouring words of the item intact, so only
    item-sized windows around such a triple need a look. Nothing else can match.
@@ -75,8 +75,8 @@ class Items:
         words = np.concatenate([p[2] for p in parts]) if parts else np.zeros(0, np.uint64)
         sizes = np.concatenate([np.diff(p[3]) for p in parts]) if parts else np.zeros(0, np.int64)
         first = np.concatenate([[0], np.cumsum(sizes)])
-        # with one edit for four words an intact triple always remains
-        edits = np.minimum((edit_share * sizes).astype(np.int64), (sizes - GRAM) // (GRAM + 1))
+        # so many edits always leave an intact triple
+        edits = np.minimum((edit_share * sizes).astype(np.int64), (sizes - GRAM) // GRAM)
         at = np.arange(max(0, len(words) - GRAM + 1))
         item = np.searchsorted(first, at, side="right") - 1
         inside = (at + GRAM <= first[item + 1]) & (sizes[item] >= LEAST_WORDS)

@@ -96,3 +96,17 @@ def test_leaks(spark):
     assert len(got) >= 0.98 * len(leaking)
     assert decontamination.without_leaks(docs, benchmark).count() == len(rows) - len({d for d, _ in got})
     assert decontamination.find_leaks(docs, benchmark.limit(0)).isEmpty()
+
+
+def test_leaks_of_short_items_with_a_fifth_of_edited_words(spark):
+    draw = random.Random(6)
+    words = ["".join(draw.choices("aeinorst", k=6)) for _ in range(2000)]
+    items = [draw.sample(words, 6 if i % 2 else 10) for i in range(100)]
+    rows = []
+    for i, item in enumerate(items):
+        edited = [f"{w}x" if at in ((3,) if len(item) == 6 else (3, 6)) else w for at, w in enumerate(item)]
+        rows.append((i, " ".join([*draw.choices(words, k=20), *edited, *draw.choices(words, k=20)])))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(frame(spark, rows), benchmark).collect()}
+    assert got <= {(i, i) for i in range(100)}
+    assert len(got) >= 98
