@@ -150,22 +150,18 @@ def fact_claims_as_of(claims: DataFrame, patients: DataFrame) -> DataFrame:
     """Claims keyed to the patient version valid on the claim's start date.
 
     The lookup is an equi-join on `desynpuf_id` with the interval condition
-    start <= d < end; each patient's first version is open to the past. Only
-    versions with a non-empty interval can match, so at most one matches and
-    the row count is kept.
+    start <= d < end. Versions with an empty interval never match; each
+    patient's first other version is open to the past. At most one version
+    matches, so the row count is kept.
     """
+    filled = patients.filter(F.col("effective_start_date") < F.col("effective_end_date"))
     order = F.struct("bronze_load_timestamp", "source_file")
-    first_order = F.min(order).over(Window.partitionBy("desynpuf_id"))
-    versions = (
-        patients.withColumn("_first", order == first_order)
-        .filter(F.col("effective_start_date") < F.col("effective_end_date"))
-        .select(
-            F.col("desynpuf_id").alias("_vid"),
-            F.col("patient_key").alias("_vkey"),
-            F.col("effective_start_date").alias("_vstart"),
-            F.col("effective_end_date").alias("_vend"),
-            "_first",
-        )
+    versions = filled.select(
+        F.col("desynpuf_id").alias("_vid"),
+        F.col("patient_key").alias("_vkey"),
+        F.col("effective_start_date").alias("_vstart"),
+        F.col("effective_end_date").alias("_vend"),
+        (order == F.min(order).over(Window.partitionBy("desynpuf_id"))).alias("_first"),
     )
     cond = (
         (F.col("desynpuf_id") == F.col("_vid"))

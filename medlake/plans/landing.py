@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medlake.functions import DATA_TYPES, MIN_ROWS, REQUIRED_COLUMNS, is_blank
+from medlake.sources.lake import write_and_read, write_table
 from medlake.sources.landing import (
     header_names,
     is_utf8,
@@ -95,13 +96,15 @@ def file_stats(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     headers = lines.filter(F.col("line_no") == 1).groupBy("file_path").agg(F.max("line").alias("_header"))
     stats = counts.join(headers, "file_path", "left")
-    csv = files.filter(F.col("file_path").endswith(".csv")).select("file_path", "data_type")
+    # a listing that knows sizes counts line ends of any kind
+    listed = F.col("size_bytes") if "size_bytes" in files.columns else F.lit(None).cast("long")
+    csv = files.filter(F.col("file_path").endswith(".csv")).select("file_path", "data_type", listed.alias("_listed"))
     j = csv.join(stats, "file_path", "left")
     names = F.when(F.col("_header").isNull(), F.array().cast("array<string>")).otherwise(header_names(text("_header")))
     out = j.select(
         "file_path",
         "data_type",
-        F.coalesce("size_bytes", F.lit(0)).cast("long").alias("size_bytes"),
+        F.coalesce("_listed", "size_bytes", F.lit(0)).cast("long").alias("size_bytes"),
         F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
         F.coalesce("malformed_rows", F.lit(0)).cast("long").alias("malformed_rows"),
         names.alias("names"),
@@ -354,7 +357,7 @@ class Landing:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "Landing":
-        """Validation over a folder of landed objects (`<root>/<data_type>/<name>`)."""
+        """Validation over a folder of landed objects (`<root>/<data_type>/.../<name>`)."""
         from medlake.sources.folder import landing_from_folder
 
         files, lines = landing_from_folder(spark, root)
@@ -365,6 +368,16 @@ class Landing:
         return cls(spark, landing_files(spark, data_dir), landing_lines(spark, data_dir))
 
 
+def validate_folder(spark: SparkSession, root: str, results: str) -> DataFrame:
+    """Validates every CSV file below `root` and returns one verdict per file.
+
+    Verdicts and the status of each data type are kept in the tables `files`
+    and `status` below `results`, for the steps that load or reject the delivery."""
+    report = write_and_read(spark, Landing.from_folder(spark, root).report, f"{results}/files")
+    write_table(dataset_status(report, spark), f"{results}/status")
+    return report.select("file_path", "data_type", "valid", "errors", "warnings", "row_count", "size_bytes")
+
+
 def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return Landing.from_dir(spark, data_dir).listing
 

@@ -1,96 +1,129 @@
-"""Landing zones as real folders: `<root>/<data_type>/<file>` objects.
-
-`list_folder` lists every object with the `binaryFile` source, selecting only
-path, length and modification time, so file contents are never read.
-`read_folder_lines` reads the bytes as physical lines with the `text` source
-and numbers them per file without a per-file window: within one input split
-the lines of a file are contiguous, so a line's index in its split is its id
-minus the split's first id, and the lines of a file's earlier splits come from
-a running sum over the small per-split summary. A file of any size is thus
-read and numbered by many tasks.
-
-Together they give the same two tables as a delivered listing
-(`file_path`, `data_type`, `landed_at`) and line table (`file_path`,
-`line_no`, `line`), so the validation and Bronze jobs run unchanged on a
-folder. Paths are reported relative to the folder's parent, e.g.
-`landing/inpatient/x.csv`.
+"""Landing zones as real folders: `<root>/<data_type>/.../<file>` objects.
+
+Spark's own file sources skip names that start with `_` or `.`, know one kind of
+line end at a time and emit nothing for an empty file. Deliveries have all of
+these, and validation must see them. So files are cut into byte ranges, and
+tasks read the ranges themselves: a range owns the lines that begin in it and
+reads on to the end of its last one. A file of any size is thus read by many
+tasks. Counting lines first gives each range the number of its first line.
 
-Spark's file sources treat names starting with `_` or `.` as hidden and skip
-their lines. The listing shows such objects all the same, so validation reports
-them as empty instead of passing over them.
+`landing_from_folder` gives the same two tables as a delivered listing
+(`file_path`, `data_type`, `landed_at`) and line table (`file_path`,
+`line_no`, `line`), so validation and Bronze jobs run unchanged on a folder.
+Paths are reported relative to the folder's parent, e.g. `landing/inpatient/x.csv`.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medlake.session import checkpoint_root
+
+RANGE_BYTES = 8 << 20
+#: Bytes read at a time behind a range, to find the end of its last line.
+AHEAD_BYTES = 1 << 16
 
-def _relative(path_col, root: str):
-    """The path below the root folder's parent: `file:/a/b/landing/t/x.csv`
-    becomes `landing/t/x.csv` for root `/a/b/landing`."""
-    parent = root.rstrip("/").rsplit("/", 1)[0]
-    parent = re.sub(r"^file:(//)?", "", parent)
-    pattern = r"^(?:file:)?(?://)?" + re.escape(parent) + r"/(.*)$"
-    return F.regexp_extract(path_col, pattern, 1)
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the path within it."""
+    scheme, _, rest = path.partition(":")
+    if not rest or "/" in scheme or scheme == "file":
+        local = rest if scheme == "file" else path
+        return fs.LocalFileSystem(), "/" + local.lstrip("/")
+    authority, _, inside = rest.lstrip("/").partition("/")
+    system, base = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return system, f"{base.rstrip('/')}/{inside}"
 
 
 def list_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every object under `root` (recursively): file_path, data_type
-    (its folder), landed_at (modification time) and size_bytes.
+    """Every object under `root` (recursively): path, file_path, data_type (the
+    folder below the root), landed_at (modification time) and size_bytes.
 
-    The listing uses the Hadoop FileSystem API, as Spark's own file index does,
-    because the `binaryFile` source emits no row for a zero-byte object, which
-    validation must still see. Only names, sizes and times are listed.
-    """
+    Only names, sizes and times are listed, with Hadoop's recursive listing."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(path, True)
-    rows = []
-    while it.hasNext():
-        st = it.next()
-        rows.append((st.getPath().toString(), st.getModificationTime(), st.getLen()))
-    objs = spark.createDataFrame(rows, "path string, mtime long, length long")
-    rel = _relative(F.col("path"), root)
-    return objs.select(
-        rel.alias("file_path"),
-        F.element_at(F.split(rel, "/"), -2).alias("data_type"),
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    above = system.makeQualified(folder).getParent().toString().rstrip("/") + "/"
+    found, rows = system.listFiles(folder, True), []
+    while found.hasNext():
+        status = found.next()
+        rows.append((status.getPath().toString(), status.getModificationTime(), status.getLen()))
+    objects = spark.createDataFrame(rows, "path string, mtime long, size_bytes long")
+    below = F.regexp_replace("path", "^" + re.escape(above), "")
+    parts = F.split(below, "/")
+    return objects.select(
+        "path",
+        below.alias("file_path"),
+        F.when(F.size(parts) > 2, F.get(parts, F.lit(1))).alias("data_type"),
         F.timestamp_millis("mtime").alias("landed_at"),
-        F.col("length").alias("size_bytes"),
+        "size_bytes",
     )
 
 
-def read_folder_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every physical line of every object under `root`: file_path, line_no
-    (1-based), line (the raw bytes without the newline)."""
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("lineSep", "\n")
-        .text(root)
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_id"),
-            F.col("value").cast("binary").alias("line"),
-        )
-    )
-    blocks = raw.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
-    before = F.sum("_n").over(
-        Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    blocks = blocks.withColumn("_before", F.coalesce(before, F.lit(0)))
-    numbered = raw.join(blocks, ["_path", "_block"])
-    return numbered.select(
-        _relative(F.col("_path"), root).alias("file_path"),
-        (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"),
-        "line",
-    )
+def range_lines(path: str, start: int, end: int) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """Bytes around a range, with begin and end of each line that starts in it.
+    A line ends with \\n, \\r\\n or \\r; the last one of a file may lack its end."""
+    system, inside = file_system(path)
+    with system.open_input_file(inside) as file:
+        origin = max(start - 1, 0)
+        data = file.read_at(end - origin, origin)
+        codes = np.frombuffer(data, np.uint8)
+        before = np.concatenate([[0x0A], codes[:-1]])  # a file begins with a line
+        begins = (before == 0x0A) | ((before == 0x0D) & (codes != 0x0A))
+        begins[: start - origin] = False
+        begins = np.flatnonzero(begins)
+        if len(begins):
+            last = int(begins[-1])
+            while not re.search(rb"[\r\n]", memoryview(data)[last:]):
+                more = file.read_at(AHEAD_BYTES, origin + len(data))
+                if not more:
+                    break
+                last, data = len(data), data + more
+    codes = np.frombuffer(data, np.uint8)
+    stops = np.append(np.flatnonzero((codes == 0x0A) | (codes == 0x0D)), len(data))
+    return data, begins, stops[np.searchsorted(stops, begins)]
+
+
+def read_lines(objects: DataFrame) -> DataFrame:
+    """Every line of the listed objects: file_path, line_no (from 1) and line
+    (its bytes without the line end). An empty object has no lines."""
+    checkpoint_root(objects.sparkSession)
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(RANGE_BYTES).cast("long")))
+    ranges = objects.where("size_bytes > 0").select("path", "file_path", "size_bytes", starts.alias("start"))
+    ranges = ranges.withColumn("end", F.least(F.col("start") + RANGE_BYTES, "size_bytes")).repartition("path", "start")
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            yield from batch.to_pylist()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for r in rows(batches):
+            n = len(range_lines(r["path"], r["start"], r["end"])[1])
+            yield pa.record_batch({c: [r[c]] for c in ("path", "file_path", "start", "end")} | {"n": [n]})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for r in rows(batches):
+            data, begins, ends = range_lines(r["path"], r["start"], r["end"])
+            for a in range(0, len(begins), 10_000):
+                lines = [data[i:j] for i, j in zip(begins[a : a + 10_000], ends[a : a + 10_000], strict=True)]
+                numbers = np.arange(len(lines)) + r["before"] + a + 1
+                yield pa.record_batch({"file_path": [r["file_path"]] * len(lines), "line_no": numbers, "line": pa.array(lines, pa.binary())})
+
+    counted = ranges.mapInArrow(count, "path string, file_path string, start long, end long, n long")
+    before = F.expr("coalesce(sum(n) over (partition by path order by start rows between unbounded preceding and 1 preceding), 0)")
+    numbered = counted.withColumn("before", before).checkpoint().repartition("path", "start")
+    return numbered.mapInArrow(read, "file_path string, line_no long, line binary")
 
 
 def landing_from_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(files, lines) of a landing folder, shaped like a delivered listing and line table."""
-    files = list_folder(spark, root).select("file_path", "data_type", "landed_at")
-    return files, read_folder_lines(spark, root)
+    """(files, lines) of a landing folder, shaped like a delivered listing and
+    line table; the listing also has size_bytes."""
+    objects = list_folder(spark, root)
+    return objects.drop("path"), read_lines(objects)
