@@ -34,11 +34,15 @@ from medlake.llm.documents import fields, read
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
+#: Code points hashed at a time.
+HASHED_POINTS = 1 << 18
 #: Blocks that a chunk's words are dealt out to, by hash.
 BLOCKS = 256
 #: Encoded words that a task remembers before it starts afresh.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
+#: Compression levels of texts and of the smaller blocks of words and ids.
+TEXT_LEVEL, WORD_LEVEL = 6, 3
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
@@ -92,7 +96,11 @@ class _Chunk:
         self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)])
         self.begins = split_words(points, self.offsets)
         ends = np.append(self.begins[1:], len(points))
-        hashes = arrays.span_hash(arrays.running(arrays.mix(points.astype(np.uint64) + np.uint64(1))), self.begins, ends)
+        hashes = np.empty(len(self.begins), np.uint64)
+        for a, b in arrays.slices(np.append(self.begins, len(points)), HASHED_POINTS):
+            low = self.begins[a]
+            values = arrays.mix(points[low : ends[b - 1]].astype(np.uint64) + np.uint64(1))
+            hashes[a:b] = arrays.span_hash(arrays.running(values), self.begins[a:b] - low, ends[a:b] - low)
         self.hashes, self.one, self.code = np.unique(hashes, return_index=True, return_inverse=True)
         self.ends = ends
         self.bounds = np.searchsorted(self.hashes >> np.uint64(32), np.arange(BLOCKS + 1) * (2**32 // BLOCKS))
@@ -119,7 +127,7 @@ def _pack(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema) as stream:
         stream.write_batch(rows)
-    return zstandard.compress(sink.getvalue().to_pybytes(), 1)
+    return zstandard.compress(sink.getvalue().to_pybytes(), TEXT_LEVEL)
 
 
 def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +139,7 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, rows in _chunks(batches):
         chunk = _Chunk(_texts(rows))
         # 0xFF never occurs in UTF-8
-        blocks = [zstandard.compress(b"\xff".join(w.encode() for w in chunk.words(i)), 1) for i in range(BLOCKS)]
+        blocks = [zstandard.compress(b"\xff".join(w.encode() for w in chunk.words(i)), WORD_LEVEL) for i in range(BLOCKS)]
         yield pa.record_batch(
             {"chunk": np.full(BLOCKS, number), "block": np.arange(BLOCKS, dtype=np.int32), "content": blocks}
         )
@@ -155,6 +163,20 @@ def _ids(words: list[str], encoding: tiktoken.Encoding, known: dict[str, list[in
     return np.array([i for ids in found for i in ids], "<u4"), np.array([len(ids) for ids in found], "<u4")
 
 
+def _pack_ids(words: bytes, ids: np.ndarray, sizes: np.ndarray) -> bytes:
+    """A check of the words, their number, and sizes and ids in the fewest bytes that hold them."""
+    parts = [hashlib.blake2b(words, digest_size=8).digest(), np.uint32(len(sizes)).tobytes()]
+    narrow = [v.astype(np.min_scalar_type(v.max(initial=0))) for v in (sizes, ids)]
+    parts += [bytes(v.itemsize for v in narrow), *(v.tobytes() for v in narrow)]
+    return zstandard.compress(b"".join(parts), WORD_LEVEL)
+
+
+def _unpack_ids(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    n, (size_bytes, id_bytes) = int(np.frombuffer(packed, "<u4", 1, 8)[0]), packed[12:14]
+    sizes = np.frombuffer(packed, f"<u{size_bytes}", n, 14)
+    return np.frombuffer(packed, f"<u{id_bytes}", -1, 14 + n * size_bytes), sizes
+
+
 def _encoded_blocks(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
     encoding, known = _encoding(ranks), {}
     for batch in batches:
@@ -163,8 +185,7 @@ def _encoded_blocks(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator
             packed = zstandard.decompress(content)
             words = packed.decode("utf-8", "surrogateescape").split("\udcff") if packed else []
             ids, sizes = _ids(words, encoding, known)
-            check = hashlib.blake2b(packed, digest_size=8).digest()
-            out.append(zstandard.compress(check + np.uint32(len(words)).tobytes() + sizes.tobytes() + ids.tobytes(), 1))
+            out.append(_pack_ids(packed, ids, sizes))
         yield pa.record_batch({"chunk": batch["chunk"], "block": batch["block"], "content": out})
 
 
@@ -176,12 +197,10 @@ def _assembled(rows: pa.RecordBatch, blocks: dict[int, bytes], ranks: bytes) ->
         packed = zstandard.decompress(blocks[i]) if i in blocks else b""
         words = chunk.words(i)
         if packed[:8] == hashlib.blake2b(b"\xff".join(w.encode() for w in words), digest_size=8).digest():
-            n = int(np.frombuffer(packed, "<u4", 1, 8)[0])
-            sizes = np.frombuffer(packed, "<u4", n, 12)
-            ids = np.frombuffer(packed, "<u4", -1, 12 + 4 * n)
+            ids, sizes = _unpack_ids(packed)
         else:  # a recomputed task cut its chunks in another way
             ids, sizes = _ids(words, encoding, {})
-        every_id.append(ids)
+        every_id.append(ids.astype("<u4"))
         every_size.append(sizes)
     ids, sizes = np.concatenate(every_id), np.concatenate(every_size).astype(np.int64)
     here = sizes[chunk.code]
@@ -222,9 +241,11 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     text is empty and has no ids. Other columns are ignored."""
     texts = docs.select("doc_id", "text")
     block = "chunk long, block int, content binary"
+    # a cluster with more tasks than blocks shares each block among several
+    shares = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // BLOCKS)
     encoded = (
         texts.mapInArrow(_word_blocks, block)
-        .repartition("block")
+        .repartition("block", F.expr(f"pmod(hash(chunk), {shares})"))
         .mapInArrow(lambda it: _encoded_blocks(it, ranks), block)
     )
     chunks = texts.mapInArrow(_text_blocks, block).unionByName(encoded)
