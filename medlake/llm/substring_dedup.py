@@ -107,7 +107,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, gram:
     repeat a doc_id are separate documents, so a repeated row of `length` words
     or more loses them all. Other columns of `docs` are ignored.
     """
-    gram = gram or max(1, length // 2)
+    gram = gram or max(1, length // 4)
     texts = keyed(docs)
     seeds = over_batches(texts, lambda b: _seeds(b, length, gram), fields(texts, "doc_id text_key", "unit int, gram long, around long"))
     shared = repeats.repeated_anchors(seeds)
