@@ -15,10 +15,9 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
-def sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, characters: int) -> tuple[list[str], list[int]]:
+def sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[list[str], list[int]]:
     """Texts and 0/1 labels of up to `rows` documents of each label, the same on
-    every run, outside the held-out fold. Training sees the first `characters`
-    of a text; scoring always reads whole texts."""
+    every run, outside the held-out fold. `rows` is the only bound: texts come whole."""
     known = labels.select("doc_id", F.col(label).alias("label")).where(F.col("doc_id").isNotNull())
     known = known.where(~held_out(F.col("doc_id")))
     order = F.xxhash64(F.col("doc_id").cast("string"))
@@ -27,7 +26,7 @@ def sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, characters
         (known.where(F.col("label") == value).orderBy(order, "doc_id").limit(rows) for value in (0, 1)),
     )
     # at most 2 * rows small rows, so the broadcast is bounded
-    texts = docs.select("doc_id", F.substring("text", 1, characters).alias("text")).where("text != ''")
+    texts = docs.select("doc_id", "text").where("text != ''")
     found = texts.join(F.broadcast(chosen), "doc_id").limit(2 * rows).collect()
     found.sort(key=lambda r: (str(r["doc_id"]), r["text"]))
     return [r["text"] for r in found], [r["label"] for r in found]

@@ -116,14 +116,15 @@ def _without(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES) -> DataFrame:
+def remove_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES, counts: bool = True) -> DataFrame:
     """Drop every line whose key is found in `min_documents` documents or more.
 
     Lines end at newlines; a key is the line without ASCII white space at both
     ends and with A-Z lower-cased. Blank lines have no key and always stay. The
     lines arrive at the runs in `batches` parts, and every part is cleaned with
     the counts of all. Returns the columns of `docs` with the kept lines as
-    text, plus n_lines (before) and n_dropped. A null or empty text is one
+    text and, with `counts`, n_lines (before) and n_dropped, which replace columns
+    of those names. A null or empty text is one
     empty line; a repeated row counts as a further document.
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "line-runs")
@@ -139,7 +140,7 @@ def remove_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, b
     found = frequent.groupBy("doc_id", "text_key").agg(F.collect_list("line").alias("found"))
     joined = texts.join(found, same_document(texts, found), "left").select("rest", texts["text"], "found")
     cleaned = over_batches(joined, _without, fields(joined, "rest text", "n_lines long, n_dropped long"))
-    return restored(docs, cleaned, "n_lines", "n_dropped")
+    return restored(docs, cleaned, *(("n_lines", "n_dropped") if counts else ()))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from medlake.llm.documents import read
 from medlake.llm.labelled import held_out, sample
 
-#: Bounds of the labelled sample: documents per class and characters of each.
+#: Labelled documents of each class that training reads.
 SAMPLE_ROWS = 2000
-SAMPLE_CHARACTERS = 8192
 DICTIONARY_BYTES = 112_640
 PIECE_BYTES = 4096
 LEVEL = 3
@@ -63,8 +62,8 @@ class QualityModel:
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    pieces = [t.encode()[i : i + PIECE_BYTES // 2] for t in texts for i in (0, PIECE_BYTES // 2)]
-    pieces = [p for p in pieces if p]
+    size = PIECE_BYTES // 2
+    pieces = [data[i : i + size] for data in map(str.encode, texts) for i in range(0, len(data), size)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except zstandard.ZstdError:  # too little text to find common parts: the text itself serves
@@ -84,7 +83,7 @@ def _curve(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def train_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel | None:
     """Fit on at most `rows` documents of each quality label; None if a class has none."""
-    texts, known = sample(docs, labels, "quality", rows, SAMPLE_CHARACTERS)
+    texts, known = sample(docs, labels, "quality", rows)
     by_class = [[t for t, y in zip(texts, known, strict=True) if y == value] for value in (1, 0)]
     if not all(by_class):
         return None

@@ -21,9 +21,8 @@ from medlake.llm import arrays
 from medlake.llm.documents import fields, over_batches, read
 from medlake.llm.labelled import held_out, sample
 
-#: Bounds of the labelled sample: documents per class and characters of each.
+#: Labelled documents of each class that training reads.
 SAMPLE_ROWS = 2000
-SAMPLE_CHARACTERS = 20_000
 #: Words kept as features, those that tell most about the label.
 VOCABULARY = 4000
 #: Log ratio of a word's share in both classes, times the root of its documents.
@@ -68,7 +67,7 @@ def _harmless(z: np.ndarray) -> np.ndarray:
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel | None:
     """Fit on at most `rows` documents of each toxicity label; None if a class has none."""
-    texts, known = sample(docs, labels, "toxic", rows, SAMPLE_CHARACTERS)
+    texts, known = sample(docs, labels, "toxic", rows)
     label = np.array(known)
     if len(set(known)) < 2:
         return None
