@@ -95,17 +95,26 @@ def dim_diagnosis(diagnoses: DataFrame) -> DataFrame:
     )
 
 
+def service_dates(claims: DataFrame, prescriptions: DataFrame) -> DataFrame:
+    """All start, end and drug service dates, as one column `d`."""
+    return (
+        claims.select(F.col("clm_from_dt").alias("d"))
+        .unionByName(claims.select(F.col("clm_thru_dt").alias("d")))
+        .unionByName(prescriptions.select(F.col("srvc_dt").alias("d")))
+    )
+
+
 def dim_date(claims: DataFrame, prescriptions: DataFrame) -> DataFrame:
-    """Every day between the earliest and latest parsed service date, inclusive.
+    """Every day between the earliest and latest parsed service date, inclusive."""
+    return calendar(service_dates(claims, prescriptions))
+
+
+def calendar(dates: DataFrame) -> DataFrame:
+    """Every day from the earliest to the latest date in column `d`.
 
     The bounds come from one global min/max aggregate; the calendar itself has
     one row per day (a few thousand rows), generated with `sequence`.
     """
-    dates = (
-        claims.select(F.col("clm_from_dt").alias("d"))
-        .unionByName(claims.select(F.col("clm_thru_dt").alias("d")))
-        .unionByName(prescriptions.select(F.col("srvc_dt").alias("d")))
-    )
     bounds = dates.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
     days = bounds.filter(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("full_date")
