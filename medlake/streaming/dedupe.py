@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def first_rows(stream: DataFrame, key: str, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -30,20 +31,15 @@ def first_rows(stream: DataFrame, key: str, order_by: Sequence[str], columns: Se
 def run_first_delivery(
     spark: SparkSession,
     source_path: str,
-    schema: str,
+    schema: StructType | str,
     key: str,
     order_by: Sequence[str],
     columns: Sequence[str],
     sink_path: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
 ) -> None:
-    """Processes every file not yet seen under `source_path` and stops."""
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_path)
-    )
+    """Processes every file not yet seen under `source_path` as one batch and stops."""
+    stream = spark.readStream.schema(schema).parquet(source_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
