@@ -59,10 +59,14 @@ def register_table(
 
 def repair_partitions(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
     """Makes partition folders added to existing tables visible to queries. Returns,
-    per table, the partitions known before and after, and the rows a query now reads."""
+    per table, the partitions known before and after, and the rows a query now reads.
+    A table without partitions is left alone and has 0 of them."""
     out = []
     for name in tables:
         qualified = f"`{database}`.`{name}`"
+        if not is_partitioned(spark, qualified):
+            out.append((name, 0, 0, spark.table(qualified).count()))
+            continue
         before = spark.sql(f"SHOW PARTITIONS {qualified}").count()
         spark.catalog.recoverPartitions(qualified)
         after = spark.sql(f"SHOW PARTITIONS {qualified}").count()
@@ -72,6 +76,28 @@ def repair_partitions(spark: SparkSession, database: str, tables: list[str]) ->
     )
 
 
+def is_partitioned(spark: SparkSession, table: str) -> bool:
+    return any(column.isPartition for column in spark.catalog.listColumns(table))
+
+
+def sync_partitions(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
+    """Brings the catalog in line with the tables' folders: new partition folders are
+    added and vanished ones dropped; no file changes. Returns, per table, both counts and the
+    rows a query now reads. A table without partitions is left alone."""
+    out = []
+    for name in tables:
+        qualified, added, removed = f"`{database}`.`{name}`", 0, 0
+        if is_partitioned(spark, qualified):
+            before = spark.sql(f"SHOW PARTITIONS {qualified}")
+            spark.sql(f"MSCK REPAIR TABLE {qualified} SYNC PARTITIONS")
+            after = spark.sql(f"SHOW PARTITIONS {qualified}")
+            added, removed = after.subtract(before).count(), before.subtract(after).count()
+        out.append((name, added, removed, spark.table(qualified).count()))
+    return spark.createDataFrame(
+        out, "table_name string, partitions_added long, partitions_removed long, row_count long"
+    )
+
+
 def partition_columns_of(spark: SparkSession, path: str) -> list[str]:
     """Partition column names of a table folder, from its `name=value` directories."""
     jvm = spark.sparkContext._jvm

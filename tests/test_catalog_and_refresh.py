@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +101,19 @@ def test_published_gold_has_whole_keys(spark, tiny):
     for name in ("dim_patient", "dim_provider", "dim_diagnosis", "dim_date", "patient_summary"):
         assert got[name].row_count == got[name].key_count > 0
     assert got["fact_claims"].row_count == Star.from_dir(spark, tiny).claims.count()
+
+
+def test_sync_adds_and_drops_partitions(spark, tmp_path):
+    """Folders that came and went since registration, a NULL partition among them."""
+    rows = spark.sql("SELECT * FROM VALUES (1, 2008), (2, 2009), (3, 2010), (4, NULL) AS t(n, year)")
+    names = catalog.publish(
+        spark, "sync_test", {"parts": rows.filter("year < 2010"), "whole": rows}, str(tmp_path), {"parts": ["year"]}
+    )
+    shutil.rmtree(tmp_path / "sync_test" / "parts" / "year=2008")
+    later = rows.filter("year >= 2010 OR year IS NULL")
+    later.write.mode("append").partitionBy("year").parquet(f"{tmp_path}/sync_test/parts")
+    found = [tuple(r) for r in catalog.sync_partitions(spark, "sync_test", list(names)).collect()]
+    assert found == [("parts", 2, 1, 3), ("whole", 0, 0, 4)]
+    again = [tuple(r) for r in catalog.sync_partitions(spark, "sync_test", list(names)).collect()]
+    assert again == [("parts", 0, 0, 3), ("whole", 0, 0, 4)]
+    assert [r.partitions_after for r in catalog.repair_partitions(spark, "sync_test", list(names)).collect()] == [3, 0]
