@@ -121,7 +121,12 @@ def inpatient_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_fills(prescription: DataFrame) -> DataFrame:
     """Latest version of each drug event, cleaned, with a service date and product."""
-    latest = latest_version(prescription, ["pde_id"])
+    # only these columns travel to the latest version
+    events = prescription.select(
+        "desynpuf_id", "pde_id", "srvc_dt", "prod_srvc_id", "qty_dspnsd_num", "days_suply_num", "tot_rx_cst_amt",
+        "bronze_load_timestamp", "source_file",
+    )
+    latest = latest_version(events, ["pde_id"])
     return clean_prescriptions(latest).filter(
         F.col("srvc_dt").isNotNull() & F.col("prod_srvc_id").isNotNull()
     )

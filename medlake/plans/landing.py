@@ -116,14 +116,16 @@ def file_stats(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def blank_counts(per_file: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per file: blank values per header position, over all decodable data lines."""
+    """Per file: blank values per header position, over all decodable data lines.
+
+    Lines are counted by which positions are blank in them, and only those few
+    patterns of a file are taken apart."""
     data = lines.filter((F.col("line_no") > 1) & is_utf8("line"))
     fields = split_plain(text("line"))
-    blanks = data.select(
-        "file_path",
-        F.explode(F.filter(F.transform(fields, lambda x, i: F.when(is_blank(x), i)), lambda i: i.isNotNull())).alias("_pos"),
-    )
-    per_pos = blanks.groupBy("file_path", "_pos").agg(F.count("*").alias("_cnt"))
+    blanks = F.filter(F.transform(fields, lambda x, i: F.when(is_blank(x), i)), lambda i: i.isNotNull())
+    patterns = data.groupBy("file_path", blanks.alias("_blank")).agg(F.count("*").alias("_n"))
+    blank_cells = patterns.select("file_path", F.explode("_blank").alias("_pos"), "_n")
+    per_pos = blank_cells.groupBy("file_path", "_pos").agg(F.sum("_n").alias("_cnt"))
     names = per_file.select("file_path", F.size("names").alias("_n"))
     per_pos = per_pos.join(names, "file_path").filter(F.col("_pos") < F.col("_n"))
     return per_pos.groupBy("file_path").agg(F.collect_list(F.struct("_pos", "_cnt")).alias("_blanks"))
@@ -280,6 +282,14 @@ def valid_lines(report: DataFrame, lines: DataFrame, data_type: str | None = Non
     return lines.join(ok.select("file_path", "data_type"), "file_path")
 
 
+def valid_lines_of(report: DataFrame, lines: DataFrame, data_type: str) -> DataFrame:
+    """`valid_lines` of one data type, for a report that is stored: the first and last
+    path of its files limit the scan, which skips the other types' lines."""
+    ok = report.filter(F.col("valid") & (F.col("data_type") == data_type))
+    first, last = ok.agg(F.min("file_path"), F.max("file_path")).first()
+    return valid_lines(report, lines.filter(F.col("file_path").between(first, last)), data_type)
+
+
 def header_map(lines: DataFrame) -> DataFrame:
     """Per file: lower-cased header names split as CSV (quote-aware)."""
     first = lines.filter(F.col("line_no") == 1)

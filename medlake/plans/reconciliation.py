@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from medlake.functions import is_blank
 from medlake.plans.bronze import AUDIT, load_landing, wide_rows
-from medlake.plans.landing import Landing, data_records, valid_lines
+from medlake.plans.landing import Landing, data_records, valid_lines, valid_lines_of
 from medlake.session import work_dir
 from medlake.sources.landing import text
 from medlake.sources.lake import write_and_read
@@ -60,7 +60,7 @@ def reconcile(land: Landing, loaded: dict[str, DataFrame]) -> DataFrame:
     filled = {t: df for t, df in loaded.items() if set(df.columns) - set(AUDIT)}
     rows = [df.groupBy(F.col("source_file").alias("file_path")).agg(F.count("*").alias("loaded_rows"))
             for df in filled.values()]
-    repeated = [repeated_lines(valid_lines(land.report, land.lines, t), df) for t, df in filled.items()]
+    repeated = [repeated_lines(valid_lines_of(land.report, land.lines, t), df) for t, df in filled.items()]
     if filled:
         # a full join keeps rows that name a file nobody listed
         out = out.join(reduce(DataFrame.unionByName, rows), "file_path", "full")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from medlake.functions import DATA_TYPES, parse_ymd
 from medlake.plans.bronze import business_columns_by_type, wide_rows
 from medlake.plans.catalog import publish
-from medlake.plans.landing import Landing, data_records, valid_lines
+from medlake.plans.landing import Landing, data_records, valid_lines_of
 from medlake.session import work_dir
 from medlake.sources.lake import write_and_read
 
@@ -102,7 +102,7 @@ def crawl_typed(land: Landing, database: str, root: str) -> DataFrame:
     columns = business_columns_by_type(every, land.lines)
     for data_type in [t for t in DATA_TYPES if t in columns]:
         names = [c for c in columns[data_type] if c]
-        rows = wide_rows(data_records(valid_lines(every, land.lines, data_type)), names)
+        rows = wide_rows(data_records(valid_lines_of(every, land.lines, data_type)), names)
         rows = write_and_read(spark, rows, f"{root}/text/{data_type}")
         types = write_and_read(spark, column_types(summarize(rows, names)), f"{root}/types/{data_type}")
         publish(spark, database, {data_type: typed(rows.drop("file_path"), types)}, root, {})
