@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from medlake.llm import decontamination, quality, toxicity, vector_search
 from tests.llm.rows import frame, odd_rows
@@ -110,3 +111,36 @@ def test_leaks_of_short_items_with_a_fifth_of_edited_words(spark):
     got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(frame(spark, rows), benchmark).collect()}
     assert got <= {(i, i) for i in range(100)}
     assert len(got) >= 98
+
+
+def test_leaks_of_items_under_five_words(spark):
+    items = [(1, "zeta eta theta iota"), (2, "kappa lambda mu"), (3, "one two"), (4, "One  two"), (None, "kappa lambda mu")]
+    rows = [
+        (1, "we saw Zeta eta theta IOTA there"),
+        (2, "zeta eta theta and iota"),
+        (3, "kappa lambda mu"),
+        (4, "one two"),
+        (5, "one two three"),
+        (6, None),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.first_word) for r in decontamination.find_leaks(frame(spark, rows), benchmark).collect()}
+    assert got == {(1, 1, 2), (3, 2, 0), (3, None, 0), (4, 3, 0), (4, 4, 0)}
+    assert {r.doc_id for r in decontamination.without_leaks(frame(spark, rows), benchmark).collect()} == {2, 5, 6}
+
+
+def test_triples_shared_by_many_items_are_looked_up_only_where_needed():
+    draw = random.Random(8)
+    words = ["".join(draw.choices("aeinorst", k=6)) for _ in range(5000)]
+    phrase = draw.sample(words, 6)
+    texts = [draw.sample(words, 12) + phrase + draw.sample(words, 12) for _ in range(400)]
+    items = decontamination.Items.of([" ".join(t) for t in texts])
+    assert np.unique(items.grams, return_counts=True)[1].max() < 10
+    edited = [[w if at % 5 else "edited" for at, w in enumerate(t)] for t in texts]
+    found = set()
+    for row, item, *_ in decontamination.leaks(pa.array([" ".join(t) for t in edited]), items):
+        found |= set(zip(row.tolist(), item.tolist(), strict=True))
+    assert found <= {(i, i) for i in range(400)}
+    assert len(found) >= 0.98 * 400
+    same = decontamination.Items.of([" ".join(phrase)] * 50)  # nothing rarer to look for
+    assert len(same.grams) == 50 * 4
