@@ -257,6 +257,16 @@ def publish_gold(spark: SparkSession, star: Star, root: str, database: str = "go
     return star
 
 
+def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and distinct surrogate keys of each Gold table."""
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count("*").alias("row_count"), F.count_distinct(GOLD_KEYS[name]).alias("key_count")).select(
+            F.lit(name).alias("table_name"), "row_count", "key_count"
+        )
+        for name, df in tables.items()
+    ])
+
+
 def gold_layer_publish(
     spark: SparkSession, data_dir: str, database: str = "gold", root: str | None = None
 ) -> DataFrame:
@@ -265,12 +275,7 @@ def gold_layer_publish(
     star = publish_gold(spark, Star.from_dir(spark, data_dir), root or work_dir(spark, "catalog"), database)
     if failed := failed_relationships(integrity_check(star_relationships(star))):
         raise RuntimeError(f"referential integrity failed: {', '.join(failed)}")
-    return reduce(DataFrame.unionByName, [
-        spark.table(f"{database}.{name}").agg(
-            F.count("*").alias("row_count"), F.count_distinct(key).alias("key_count")
-        ).select(F.lit(name).alias("table_name"), "row_count", "key_count")
-        for name, key in GOLD_KEYS.items()
-    ])
+    return table_counts({name: spark.table(f"{database}.{name}") for name in GOLD_KEYS})
 
 
 # An analyst's question over the star schema: per state of residence and claim

@@ -23,13 +23,9 @@ from pyspark.sql import functions as F
 
 from medlake.operators.history import merge_scd2
 from medlake.plans import gold, silver
-from medlake.plans.catalog import GOLD_PARTITIONS, ensure_database, register_table
+from medlake.plans.catalog import GOLD_PARTITIONS
 from medlake.sources.snapshots import Snapshots
 
-GOLD_TABLES = [
-    "dim_patient", "dim_provider", "dim_diagnosis", "dim_date",
-    "fact_claims", "fact_prescriptions", "patient_summary",
-]
 ACTIVITY = ["claim_count", "claim_cost", "rx_count", "rx_cost"]
 
 
@@ -155,23 +151,3 @@ def refresh(spark: SparkSession, bronze: dict[str, DataFrame], root: str) -> Sna
     tables.loads = {kind: sorted([*tables.loads.get(kind, []), *found[kind]]) for kind in bronze}
     tables.commit()
     return tables
-
-
-def publish_views(tables: Snapshots, database: str, names: list[str] = GOLD_TABLES) -> None:
-    """Makes the snapshot's tables queryable as views `database.<name>`. Their
-    segments are partitions of tables in `<database>_segments`, so that a query reads
-    only the segments in force and the years it asks for."""
-    spark = tables.spark
-    for db in (database, f"{database}_segments"):
-        ensure_database(spark, db)
-    for name in names:
-        df = tables.read(name)
-        columns = df.withColumn("segment", F.lit(""))
-        source = register_table(
-            spark, f"{database}_segments", name, columns, tables.folder(name), ["segment", *tables.partitions[name]]
-        )
-        in_force = ", ".join(f"'{s}'" for s in tables.segments[name])
-        spark.sql(
-            f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS "
-            f"SELECT {', '.join(f'`{c}`' for c in df.columns)} FROM {source} WHERE segment IN ({in_force})"
-        )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medlake.plans import catalog, incremental
+from medlake.plans import catalog, incremental, switch
 from medlake.plans.gold import Star
 from medlake.plans.silver import silver_tables
 from medlake.sources import bronze
@@ -42,7 +42,7 @@ def test_refresh_equals_rebuild(spark, tmp_path, request, folder):
     for given in (early, late, middle, late):
         tables = incremental.refresh(spark, given, str(tmp_path))
     assert tables.number == sum(any(not df.isEmpty() for df in p.values()) for p in (early, middle, late))
-    incremental.publish_views(tables, f"refreshed_{folder}")
+    switch.publish_views(tables, f"refreshed_{folder}")
     for name, expected in catalog.gold_frames(Star(spark, frames)).items():
         assert contents(spark.table(f"refreshed_{folder}.{name}")) == contents(expected), name
     for name, expected in silver_tables(spark, data_dir).items():
