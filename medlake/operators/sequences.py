@@ -132,3 +132,41 @@ def numbered(
         (F.col("_no") + F.coalesce("_before", F.lit(0))).alias(out_col),
         F.when(F.col("_no") == 1, F.col("_carried")).otherwise(F.col("_previous")).alias(f"previous_{col}"),
     )
+
+
+def as_of(
+    df: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    since: str,
+    version: str,
+    parts: int | None = None,
+) -> DataFrame:
+    """Adds `version`, that column's value on the entity's last row in `versions`
+    whose `since` isn't after the row's `at`. A version without `since` holds from ever;
+    an entity has one version for each `since`. Rows without `at`, a key or a version get NULL.
+
+    Versions and rows are put in one order and each row takes the last version
+    before it, so an entity's rows may lie in many slices, also those of one date."""
+    rows = df.withColumns({
+        "_at": F.col(at), "_is_row": F.lit(True), "_spread": F.xxhash64(*df.columns),
+        version: F.lit(None).cast(versions.schema[version].dataType),
+    })
+    known = versions.dropna(subset=list(keys)).select(
+        *keys, version, F.col(since).alias("_at"), F.lit(False).alias("_is_row"), F.lit(0).cast("long").alias("_spread")
+    )
+    r = _slices(rows.unionByName(known, allowMissingColumns=True), keys, ["_at", "_is_row", "_spread"], parts)
+    w = Window.partitionBy("_slice", *keys).orderBy("_at", "_is_row").rowsBetween(Window.unboundedPreceding, 0)
+    local = r.withColumn(version, F.last(version, ignorenulls=True).over(w)).filter("_is_row")
+    lasts = r.groupBy("_slice", *keys).agg(
+        F.max_by(version, F.when(~F.col("_is_row"), F.struct("_at"))).alias("_last")
+    )
+    ws = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    repair = (
+        lasts.withColumn("_carried", F.last("_last", ignorenulls=True).over(ws))
+        .filter(F.col("_carried").isNotNull())
+        .select("_slice", *keys, "_carried")
+    )
+    out = local.join(F.broadcast(repair), ["_slice", *keys], "left")
+    return out.select(*df.columns, F.when(F.col(at).isNotNull(), F.coalesce(version, "_carried")).alias(version))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medlake.functions import date_key, is_blank, stable_key
+from medlake.operators.sequences import as_of
 from medlake.plans.silver import (
     clean_beneficiaries,
     clean_prescriptions,
@@ -158,36 +159,29 @@ def fact_claims(claims: DataFrame, patients: DataFrame) -> DataFrame:
 def fact_claims_as_of(claims: DataFrame, patients: DataFrame) -> DataFrame:
     """Claims keyed to the patient version valid on the claim's start date.
 
-    The lookup is an equi-join on `desynpuf_id` with the interval condition
-    start <= d < end. Versions with an empty interval never match; each
-    patient's first other version is open to the past. At most one version
-    matches, so the row count is kept.
+    A version holds for start <= d < end. Versions with an empty interval never
+    match; each patient's first other version is open to the past. The others follow
+    on each other without gaps, so the last one started by then is looked up
+    (`operators.sequences.as_of`), which spreads a patient with very many claims over tasks.
     """
     filled = patients.filter(F.col("effective_start_date") < F.col("effective_end_date"))
     order = F.struct("bronze_load_timestamp", "source_file")
+    first = order == F.min(order).over(Window.partitionBy("desynpuf_id"))
     versions = filled.select(
-        F.col("desynpuf_id").alias("_vid"),
-        F.col("patient_key").alias("_vkey"),
-        F.col("effective_start_date").alias("_vstart"),
-        F.col("effective_end_date").alias("_vend"),
-        (order == F.min(order).over(Window.partitionBy("desynpuf_id"))).alias("_first"),
-    )
-    cond = (
-        (F.col("desynpuf_id") == F.col("_vid"))
-        & (F.col("clm_from_dt") < F.col("_vend"))
-        & ((F.col("_vstart") <= F.col("clm_from_dt")) | F.col("_first"))
+        "desynpuf_id",
+        F.struct("patient_key", "effective_start_date", "effective_end_date").alias("_version"),
+        F.when(~first, F.col("effective_start_date")).alias("_since"),
     )
-    out = (
-        claims.join(versions, cond, "left")
-        .withColumns(
-            {
-                "provider_key": provider_key("prvdr_num"),
-                "date_key": date_key("clm_from_dt"),
-                "patient_key": F.col("_vkey"),
-                "patient_found": F.col("_vkey").isNotNull(),
-                "version_start_date": F.col("_vstart"),
-            }
-        )
+    dated = as_of(claims, versions, ["desynpuf_id"], "clm_from_dt", "_since", "_version")
+    valid = F.when(F.col("clm_from_dt") < F.col("_version.effective_end_date"), F.col("_version"))
+    out = dated.withColumn("_version", valid).withColumns(
+        {
+            "provider_key": provider_key("prvdr_num"),
+            "date_key": date_key("clm_from_dt"),
+            "patient_key": F.col("_version.patient_key"),
+            "patient_found": F.col("_version").isNotNull(),
+            "version_start_date": F.col("_version.effective_start_date"),
+        }
     )
     return out.select(*FACT_CLAIM_COLUMNS, "version_start_date")
 

@@ -14,7 +14,7 @@ from medlake.operators.graph import bipartite_components
 from medlake.operators.history import merge_scd2, scd2
 from medlake.operators.intervals import chain_episodes, followed_within
 from medlake.operators.quantiles import nearest_rank_percentiles
-from medlake.operators.sequences import next_values, prior_max
+from medlake.operators.sequences import as_of, next_values, prior_max
 
 
 def test_nearest_rank_percentiles(spark):
@@ -202,3 +202,22 @@ def test_integrity_check_finds_seeded_orphans(spark):
     assert (out["f.k"].row_count, out["f.k"].null_keys, out["f.k"].orphan_keys, out["f.k"].passed) == (5, 1, 1, False)
     assert (out["f.d"].null_keys, out["f.d"].orphan_keys) == (1, 1)
     assert (out["e.k"].row_count, out["e.k"].passed) == (0, True)
+
+
+def test_as_of_takes_the_last_version_with_a_hot_key(spark):
+    draw = random.Random(4)
+    versions = [("hot", None, "a"), ("hot", 30, "b"), ("hot", 31, "c"), ("hot", 70, "d"), ("late", 50, "e"), (None, 0, "f")]
+    keys = ["hot"] * 8 + ["late", "unknown", None]
+    rows = [(i, draw.choice(keys), draw.choice([None, 30, *range(100)])) for i in range(2000)]
+    rows += [(i, "hot", 40) for i in range(2000, 3000)]  # very many rows of one date
+    df = spark.createDataFrame(rows, "id long, k string, at int")
+    known = spark.createDataFrame(versions, "k string, since int, version string")
+    want = {}
+    for i, key, at in rows:
+        fits = [v for k, since, v in versions if None not in (k, at) and k == key and (since is None or since <= at)]
+        want[i] = fits[-1] if fits else None
+    got = as_of(df, known, ["k"], "at", "since", "version", parts=9)
+    assert got.columns == ["id", "k", "at", "version"]
+    assert {r.id: r.version for r in got.collect()} == want and got.count() == len(rows)
+    assert as_of(df.limit(0), known, ["k"], "at", "since", "version").isEmpty()
+    assert as_of(df, known.limit(0), ["k"], "at", "since", "version").filter("version is not null").isEmpty()
