@@ -29,19 +29,21 @@ COLUMNS = [
 
 def _content(columns: list[str]) -> Column:
     """A digest of the business columns that tells NULLs in different columns apart."""
-    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns])), 256).alias("_content")
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns])), 256)).alias("_content")
 
 
 def repeated_lines(lines: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per file: data lines whose content Bronze holds from another line.
 
     Lines are counted per file and content before the join, and Bronze has one row
-    per content, so a line repeated many times stays one row."""
+    per content, so a line repeated many times stays one row. Both sides grow with the
+    load, but Spark takes two columns of a wide table for small; the hint keeps it from
+    gathering every digest in the driver for a broadcast."""
     columns = [c for c in bronze.columns if c not in AUDIT]
     landed = wide_rows(data_records(lines), columns).groupBy("file_path", _content(columns)).agg(F.count("*").alias("_n"))
     stored = bronze.groupBy(_content(columns)).agg(F.min("source_file").alias("_source"))
     others = F.col("_n") - F.when(F.col("_source") == F.col("file_path"), 1).otherwise(0)
-    return landed.join(stored, "_content").groupBy("file_path").agg(F.sum(others).alias("repeated_rows"))
+    return landed.join(stored.hint("merge"), "_content").groupBy("file_path").agg(F.sum(others).alias("repeated_rows"))
 
 
 def reconcile(land: Landing, loaded: dict[str, DataFrame]) -> DataFrame:
