@@ -3,8 +3,9 @@
 Tables are directory-partitioned Snappy Parquet. `write_table` overwrites a
 whole table; `write_load` writes one load into a folder of its own below its
 load date, so loads of one day add up and a rerun replaces only itself, also
-when it has no rows. Both rebalance rows first so each folder gets a few large
-files instead of one small file per task.
+when it has no rows. Each task writes the rows it holds, up to one file for each
+folder. Gathering a folder's rows in fewer files first would shuffle the whole table,
+which moves more bytes than the table has on storage.
 
 Reading back uses the writer's schema: partition values come back from the
 directory names, and without a schema Spark would re-infer their types
@@ -20,15 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    return df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
-
-
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrites the table at `path` (static overwrite of the whole table)."""
-    writer = _rebalanced(df, partition_by).write.mode("overwrite").option(
-        "compression", "snappy"
-    )
+    writer = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

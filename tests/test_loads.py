@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from medlake.sources.lake import read_loads, write_load
+from medlake.sources.lake import read_loads, write_load, write_table
 
 
 def test_two_loads_on_one_day(spark, tmp_path):
@@ -30,3 +30,10 @@ def test_two_loads_on_one_day(spark, tmp_path):
     assert loaded() == ["1", "2", "3"]
     write_load(rows("1").limit(0), path, morning)
     assert loaded() == ["3"]
+
+
+def test_tasks_write_their_own_rows(spark, tmp_path):
+    """A table isn't shuffled just to be written."""
+    write_table(spark.range(0, 100, 1, 4), str(tmp_path / "t"))
+    files = spark.read.parquet(str(tmp_path / "t")).groupBy(F.input_file_name()).agg(F.min("id"), F.max("id"))
+    assert sorted(tuple(r)[1:] for r in files.collect()) == [(0, 24), (25, 49), (50, 74), (75, 99)]
