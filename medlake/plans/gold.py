@@ -6,9 +6,8 @@ and the per-patient `patient_summary`. Surrogate keys are md5 hashes of the
 natural key, so they are stable across runs without a sequence generator.
 
 Join strategy. Patients grow with the data, so fact-to-patient lookups are
-shuffle joins on `desynpuf_id`; adaptive execution splits a hot patient's
-partition (skew join) and switches to a broadcast only when the measured side
-is under the broadcast threshold. The date key is computed arithmetically
+merge joins on `desynpuf_id`; adaptive execution splits a hot patient's
+partition (skew join). The date key is computed arithmetically
 from the date instead of joined. Summaries aggregate each fact by
 `desynpuf_id` first (partial aggregation), then join the small results.
 """
@@ -137,7 +136,9 @@ def calendar(dates: DataFrame) -> DataFrame:
 
 
 def _current_keys(patients: DataFrame) -> DataFrame:
-    return current_patients(patients).select("desynpuf_id", "patient_key")
+    """Keys to look up by a merge join. It leaves a patient's fact rows side by side,
+    and their repeated ids and keys then take far less room in the written table."""
+    return current_patients(patients).select("desynpuf_id", "patient_key").hint("merge")
 
 
 def fact_claims(claims: DataFrame, patients: DataFrame) -> DataFrame:
