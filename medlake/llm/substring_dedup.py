@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medlake.llm import arrays, repeats
@@ -110,7 +110,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, gram:
     gram = gram or max(1, length // 2)
     texts = keyed(docs)
     seeds = over_batches(texts, lambda b: _seeds(b, length, gram), fields(texts, "doc_id text_key", "unit int, gram long, around long"))
-    shared = repeats.repeated_anchors(seeds)
+    # Equal grams and windows are counted beside their rows; a count that is
+    # joined back would shuffle all of them twice.
+    same_gram, same_window = Window.partitionBy("gram"), Window.partitionBy("gram", "window")
+    shared = seeds.select(
+        "doc_id",
+        "text_key",
+        "unit",
+        F.count(F.lit(1)).over(same_gram).alias("n"),
+        (F.min("around").over(same_gram) != F.max("around").over(same_gram)).alias("singly"),
+    ).where("n > 1")
     reach = length - gram
     whole = shared.where("not singly").select(
         "doc_id", "text_key", (F.col("unit") - reach).alias("low"), F.col("unit").alias("high")
@@ -120,8 +129,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, gram:
         lambda b: _extended(b, length, gram),
         fields(texts, "doc_id text_key", "unit int, gram long, window long"),
     )
-    twice = windows.groupBy("gram", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    matched = windows.join(twice, ["gram", "window"], "left_semi").select(
+    matched = windows.withColumn("n", F.count(F.lit(1)).over(same_window)).where("n > 1").select(
         "doc_id", "text_key", F.col("unit").alias("low"), F.col("unit").alias("high")
     )
     found = repeats.per_document(whole.unionByName(matched), "low", "high")

@@ -43,6 +43,14 @@ def test_word_passages(spark):
     same(substring_dedup.remove_repeated_passages(frame(spark, rows)).collect(), want)
 
 
+def test_word_passages_are_counted_in_one_shuffle(spark):
+    """Anchors and windows far outnumber the texts; a join by gram would shuffle them twice."""
+    found = substring_dedup.remove_repeated_passages(frame(spark, odd_rows()))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert joins and not [line for line in joins if "gram#" in line]
+
+
 @pytest.mark.parametrize(("keep_first", "hot"), [(False, 4096), (False, 2), (True, 4096), (True, 2)])
 def test_byte_strings(spark, keep_first, hot):
     rows = odd_rows()
